@@ -4,6 +4,10 @@ A window with no partition key would move every row into a single task. Instead
 range-partitioned on the ordering key, each partition numbers or sums its own rows, and a
 per-partition total (one row per partition, a bounded table) gives every partition its offset.
 The offsets are broadcast: their size is the number of range partitions, never the data size.
+
+The range-partitioned rows are read twice (for the partition totals and for the rows), so they
+are materialised once with a reliable checkpoint: a second evaluation could otherwise sample
+different range bounds and disagree with the first.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.sources.workspace import checkpointed
+
 _PART = "_range_part"
 _LOCAL = "_local_index"
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits and the record
@@ -37,7 +43,7 @@ def with_position(
     range shuffle sorts the data; a tiny aggregate of per-partition counts gives the offsets.
     """
     order = _order(order_cols)
-    ranged = (
+    ranged = checkpointed(
         df.repartitionByRange(_partitions(df, partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -73,8 +79,8 @@ def running_totals(
     accumulates its own rows; the partition totals, one row per partition, give the offsets.
     """
     order = _order(order_cols)
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order).withColumn(
-        _PART, F.spark_partition_id()
+    ranged = checkpointed(
+        df.repartitionByRange(_partitions(df, partitions), *order).withColumn(_PART, F.spark_partition_id())
     )
     within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_local_{c}") for c in sum_cols])

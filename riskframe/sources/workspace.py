@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/riskframe/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise a DataFrame in the session's checkpoint folder and cut its lineage.
+
+    Used before iterative work (model fitting) or when a long chain of expressions would make
+    every later plan expensive to analyse.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
