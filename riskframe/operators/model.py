@@ -67,8 +67,12 @@ def split(
 def fit(
     train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL, max_iter: int = 10
 ) -> LogisticRegressionModel:
-    """Binary logistic regression: intercept, standardized features, no regularization."""
+    """Binary logistic regression: intercept, standardized features, no regularization.
+
+    Only rows labelled 0 or 1 train the model; any other label value is not a binary outcome.
+    """
     estimator = LogisticRegression(
+        family="binomial",
         featuresCol="features",
         labelCol=label,
         maxIter=max_iter,
@@ -78,7 +82,8 @@ def fit(
         fitIntercept=True,
         threshold=0.5,
     )
-    data = assemble(labelled(train, features, label), features).withColumn(label, F.col(label).cast("double"))
+    binary = labelled(train, features, label).where(F.col(label).isin(0, 1))
+    data = assemble(binary, features).withColumn(label, F.col(label).cast("double"))
     return estimator.fit(data.select("features", label))
 
 
@@ -157,36 +162,42 @@ def auc_roc(scored: DataFrame, label: str = "label", score_col: str = "probabili
     )
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: true negatives, false positives, false negatives, true positives."""
+CONFUSION_COLUMNS = ["true_negatives", "false_positives", "false_negatives", "true_positives"]
+
+
+def class_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: the four confusion counts and ``other_labels``, rows whose label is neither 0 nor 1."""
     y, p = F.col(label), F.col(prediction)
     return scored.agg(
         F.count_if((y == 0) & (p == 0)).alias("true_negatives"),
         F.count_if((y == 0) & (p == 1)).alias("false_positives"),
         F.count_if((y == 1) & (p == 0)).alias("false_negatives"),
         F.count_if((y == 1) & (p == 1)).alias("true_positives"),
+        F.count_if(y.isNotNull() & ~y.isin(0, 1)).alias("other_labels"),
     )
 
 
+def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: true negatives, false positives, false negatives, true positives."""
+    return class_counts(scored, label, prediction).select(*CONFUSION_COLUMNS)
+
+
 @dataclass(frozen=True)
 class _Counts:
     tn: Column
     fp: Column
     fn: Column
     tp: Column
+    other: Column
 
     @property
     def total(self) -> Column:
-        return self.tn + self.fp + self.fn + self.tp
+        return self.tn + self.fp + self.fn + self.tp + self.other
 
 
-def _counts() -> _Counts:
-    return _Counts(
-        F.col("true_negatives").cast("double"),
-        F.col("false_positives").cast("double"),
-        F.col("false_negatives").cast("double"),
-        F.col("true_positives").cast("double"),
-    )
+def _counts(columns: list[str]) -> _Counts:
+    other = F.col("other_labels").cast("double") if "other_labels" in columns else F.lit(0.0)
+    return _Counts(*[F.col(c).cast("double") for c in CONFUSION_COLUMNS], other)
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -194,12 +205,14 @@ def _safe_ratio(num: Column, den: Column) -> Column:
 
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
-    """Accuracy and class-frequency-weighted precision, recall and F1 from confusion counts.
+    """Accuracy and class-frequency-weighted precision, recall and F1 from class counts.
 
     A class never predicted has precision 0; F1 is 0 when precision and recall are both 0. The
-    weights are each class's share of the rows, so weighted recall equals accuracy.
+    weights are each class's share of the rows, so weighted recall equals accuracy. Rows with a
+    label other than 0 or 1 (``other_labels``, when given) form classes that are never predicted:
+    they add to the row total and contribute nothing else.
     """
-    c = _counts()
+    c = _counts(confusion.columns)
     n = c.total
     n0, n1 = c.tn + c.fp, c.fn + c.tp
     p0, p1 = _safe_ratio(c.tn, c.tn + c.fn), _safe_ratio(c.tp, c.tp + c.fp)
@@ -221,7 +234,7 @@ def class_metrics(confusion: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame, label: str = "label") -> DataFrame:
     """One row: auc, accuracy, weighted_precision, weighted_recall, weighted_f1."""
-    metrics = class_metrics(confusion_counts(scored, label))
+    metrics = class_metrics(class_counts(scored, label))
     return _join_one_row(auc_roc(scored, label), metrics)
 
 

@@ -56,7 +56,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return m.class_metrics(m.confusion_counts(_fixed_scores(spark, data_dir))).select(name)
+    return m.class_metrics(m.class_counts(_fixed_scores(spark, data_dir))).select(name)
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,14 @@ confusion AS (
     CAST(count(*) FILTER (WHERE label = 0 AND z <= 0) AS DOUBLE) AS tn,
     CAST(count(*) FILTER (WHERE label = 0 AND z > 0) AS DOUBLE) AS fp,
     CAST(count(*) FILTER (WHERE label = 1 AND z <= 0) AS DOUBLE) AS fn,
-    CAST(count(*) FILTER (WHERE label = 1 AND z > 0) AS DOUBLE) AS tp
+    CAST(count(*) FILTER (WHERE label = 1 AND z > 0) AS DOUBLE) AS tp,
+    CAST(count(*) FILTER (WHERE label NOT IN (0, 1)) AS DOUBLE) AS other
   FROM scored
 ),
 rates AS (
   SELECT
-    tn, fp, fn, tp,
-    tn + fp + fn + tp AS n,
+    tn, fp, fn, tp, other,
+    tn + fp + fn + tp + other AS n,
     CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0,
     CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1,
     CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0,
