@@ -11,7 +11,7 @@ from riskframe.operators import cleaning, preprocess, reports, validation
 from riskframe.schema import ACCOUNT_COLUMNS
 from riskframe.sources.csv import write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
-from riskframe.sources.tables import account_lines, file_arrivals
+from riskframe.sources.tables import account_lines, file_arrivals, spread
 from riskframe.sources.workspace import fresh_path
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failures(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine every field whose text does not type; returns the written quarantine table."""
-    failures = validation.cast_failures(account_lines(spark, data_dir))
+    failures = validation.cast_failures(spread(account_lines(spark, data_dir)))
     path = write_parquet(failures, quarantine_path or fresh_path(spark, "quarantine"))
     return spark.read.parquet(path)
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Publish the per-file validation report: lines, bad lines and repeated headers."""
-    report = validation.feed_file_quality(account_lines(spark, data_dir))
+    report = validation.feed_file_quality(spread(account_lines(spark, data_dir)))
     path = write_parquet(report, report_path or fresh_path(spark, "feed-quality"))
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.casting import typed_fields
 from riskframe.schema import ACCOUNT_COLUMNS
+from riskframe.sources.tables import spread
 
 # Regular chunk files of the feed: credit_chunk_<digits>.csv, nothing else.
 CHUNK_FILE_REGEX = r"\Acredit_chunk_[0-9]+\.csv\z"
@@ -34,8 +35,11 @@ def file_name_matches(regex: str, column: str = "file_name") -> Column:
 
 
 def typed_lines(lines: DataFrame, keep: list[str] = ("file_name", "line_no")) -> DataFrame:
-    """Feed lines with the 25 fields typed; ``keep`` columns pass through first."""
-    return lines.select(*keep, *typed_fields(ACCOUNT_COLUMNS))
+    """Feed lines with the 25 fields typed; ``keep`` columns pass through first.
+
+    The lines are spread over the session's cores first when the scan yields fewer tasks.
+    """
+    return spread(lines).select(*keep, *typed_fields(ACCOUNT_COLUMNS))
 
 
 def chunk_lines(lines: DataFrame) -> DataFrame:
