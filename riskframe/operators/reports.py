@@ -255,3 +255,54 @@ def six_month_totals(df: DataFrame) -> DataFrame:
         row_total(PAYMENT_COLUMNS).alias("total_payment_amount"),
     )
 
+
+
+def age_band(age: str = "AGE", width: int = 10) -> Column:
+    """Lower bound of the age's band of ``width`` years (null age gives null)."""
+    return (F.floor(F.col(age) / F.lit(width)) * F.lit(width)).cast("int")
+
+
+def default_rate_by_age_band(df: DataFrame, width: int = 10) -> DataFrame:
+    """Default rate per age band of ``width`` years, as a percentage with two places."""
+    return default_rate_by(df, age_band("AGE", width), "age_band")
+
+
+# Utilization bands of the newest bill against the credit limit, in order. The edges are the
+# band's upper bounds as fractions of the limit (inclusive); a bill above the limit falls in the
+# last band, and a bill at or below zero in the first.
+UTILIZATION_BANDS = [("credit_or_zero", 0, 1), ("up_to_30pct", 3, 10), ("up_to_60pct", 6, 10),
+                     ("up_to_90pct", 9, 10), ("up_to_100pct", 1, 1), ("over_limit", None, None)]
+
+
+def utilization_band(bill: str = "BILL_AMT1", limit: str = LIMIT) -> Column:
+    """Band of ``bill / limit`` in exact integer arithmetic; null when either is null or the limit is not positive."""
+    b, lim = F.col(bill).cast("bigint"), F.col(limit).cast("bigint")
+    expr = None
+    for name, num, den in UTILIZATION_BANDS:
+        cond = F.lit(True) if num is None else (b * F.lit(den) <= lim * F.lit(num))
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return F.when(b.isNotNull() & (lim > 0), expr)
+
+
+def default_rate_by_utilization(df: DataFrame) -> DataFrame:
+    """Default rate per utilization band of the newest bill; records without a band are left out."""
+    banded = df.where(utilization_band().isNotNull())
+    return default_rate_by(banded, utilization_band(), "utilization_band")
+
+
+def status_transitions(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Counts of moves between consecutive months' repayment status, older month to newer.
+
+    Each record gives five moves (PAY_6 to PAY_5, ..., PAY_2 to PAY_0); a move with a missing
+    status is skipped. Grouped with the record's label.
+    """
+    older_to_newer = list(zip(STATUS_COLUMNS[1:], STATUS_COLUMNS[:-1]))
+    moves = F.array(
+        *[F.struct(F.col(a).alias("from_status"), F.col(b).alias("to_status")) for a, b in older_to_newer]
+    )
+    exploded = df.select(F.col(label), F.inline(moves))
+    return (
+        exploded.where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
+        .groupBy("from_status", "to_status", label)
+        .agg(F.count(F.lit(1)).alias("transition_count"))
+    )

@@ -78,3 +78,28 @@ def file_arrival_audit(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
         "deliveries",
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
     )
+
+
+def repeated_lines(lines: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> DataFrame:
+    """Feed line contents that occur on two or more lines, with where they first occur.
+
+    One row per repeated content (all fields equal, null equal to null): ``copies``,
+    ``distinct_files`` and the first ``(file_name, line_no)`` holding it. Copies collapse in a
+    partial aggregate first, so a content repeated many times moves one row per task.
+    """
+    location = F.struct("file_name", "line_no")
+    per_file = lines.groupBy(*columns, "file_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(location).alias("_first")
+    )
+    grouped = per_file.groupBy(*columns).agg(
+        F.sum("_n").alias("copies"),
+        F.count(F.lit(1)).alias("distinct_files"),
+        F.min("_first").alias("_first"),
+    )
+    return grouped.where(F.col("copies") > 1).select(
+        "ID",
+        F.col("copies").cast("bigint").alias("copies"),
+        "distinct_files",
+        F.col("_first.file_name").alias("first_file_name"),
+        F.col("_first.line_no").alias("first_line_no"),
+    )

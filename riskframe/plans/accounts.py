@@ -124,3 +124,18 @@ def default_share_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.period_means(card_accounts(spark, data_dir))
+
+
+def default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per ten-year age band (null age is its own group), highest first."""
+    return reports.default_rate_by_age_band(card_accounts(spark, data_dir))
+
+
+def default_rate_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per band of newest bill against credit limit, highest first."""
+    return reports.default_rate_by_utilization(card_accounts(spark, data_dir))
+
+
+def repayment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month repayment status moves, counted per default label."""
+    return reports.status_transitions(card_accounts(spark, data_dir))

@@ -89,3 +89,8 @@ def dashboard_refresh(
     for name, chart in dashboard_charts(typed).items():
         write_parquet(chart, f"{root}/{name}")
     return reports.portfolio_kpis(typed)
+
+
+def feed_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed line contents delivered on more than one line, with copies, files and first location."""
+    return validation.repeated_lines(account_lines(spark, data_dir))

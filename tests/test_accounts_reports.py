@@ -28,9 +28,13 @@ JOBS = [
     "age_limit_points",
     "default_share_by_education",
     "pay_status_trend",
+    "default_rate_by_age_band",
+    "default_rate_by_utilization",
+    "repayment_status_transitions",
 ]
 ORDERED = {"default_rate_by_education", "default_rate_by_limit_category", "avg_bill_by_category",
-           "default_share_by_education", "pay_status_trend", "preview_rows"}
+           "default_share_by_education", "pay_status_trend", "preview_rows",
+           "default_rate_by_age_band", "default_rate_by_utilization"}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -15,6 +15,7 @@ JOBS = [
     "strict_clean_accounts",
     "union_chunk_files",
     "dashboard_refresh",
+    "feed_repeated_lines",
 ]
 
 
