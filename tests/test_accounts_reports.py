@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskframe.plans import accounts, reference_sql
+from riskframe.plans import accounts, stated_sql
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -40,10 +40,10 @@ ORDERED = {"default_rate_by_education", "default_rate_by_limit_category", "avg_b
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql(spark, sf001, name):
     df = getattr(accounts, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql(name), ordered=name in ORDERED)
+    assert_same_rows(df, sf001, stated_sql(name), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(accounts, name)(spark, odd)
-    assert_same_rows(df, odd, reference_sql(name), ordered=name in ORDERED)
+    assert_same_rows(df, odd, stated_sql(name), ordered=name in ORDERED)

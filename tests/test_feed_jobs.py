@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskframe.plans import feed, reference_sql
+from riskframe.plans import feed, stated_sql
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -22,10 +22,10 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql(spark, sf001, name):
     df = getattr(feed, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql(name))
+    assert_same_rows(df, sf001, stated_sql(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(feed, name)(spark, odd)
-    assert_same_rows(df, odd, reference_sql(name))
+    assert_same_rows(df, odd, stated_sql(name))

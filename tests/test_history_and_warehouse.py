@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import history
 from riskframe.plans import history as hist_jobs
-from riskframe.plans import reference_sql
+from riskframe.plans import stated_sql
 from riskframe.plans import warehouse as wh_jobs
 from riskframe.schema import ACCOUNT_SCHEMA
 from riskframe.sources.csv import load_csv_strict, stage
@@ -29,12 +29,12 @@ SQL_JOBS = {
 
 @pytest.mark.parametrize("name", sorted(SQL_JOBS))
 def test_matches_sql(spark, sf001, name):
-    assert_same_rows(SQL_JOBS[name](spark, sf001), sf001, reference_sql(name))
+    assert_same_rows(SQL_JOBS[name](spark, sf001), sf001, stated_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(SQL_JOBS))
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same_rows(SQL_JOBS[name](spark, odd), odd, reference_sql(name))
+    assert_same_rows(SQL_JOBS[name](spark, odd), odd, stated_sql(name))
 
 
 def _table(spark, rows):

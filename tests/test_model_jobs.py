@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import model as m
 from riskframe.plans import model as jobs
-from riskframe.plans import reference_sql
+from riskframe.plans import stated_sql
 from tests.oracle import assert_same_rows
 
 SQL_JOBS = [
@@ -26,12 +26,12 @@ SQL_JOBS = [
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql(spark, sf001, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, stated_sql(name))
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, stated_sql(name))
 
 
 def test_metrics_agree_with_mllib(spark, sf001):
