@@ -2,7 +2,8 @@
 
 Each micro-batch is reduced to mergeable per-file partial sums (bill sum and count, alert,
 default and line counts), written to ``<out>/file_stats/batch_id=<n>``; its alert lines go to
-``<out>/alerts/batch_id=<n>``. Both folders are overwritten when a batch is replayed after a
+``<out>/alerts/batch_id=<n>``, and its totals (one row even for an empty batch) to
+``<out>/batches/batch_id=<n>``. The folders are overwritten when a batch is replayed after a
 restart, so the results hold every batch exactly once. Reports merge the partial sums per file,
 so it does not matter how files were grouped into batches.
 """
@@ -58,6 +59,17 @@ def file_statistics(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
     )
 
 
+def batch_totals(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """One row for the whole set of lines, even when there are none (sums null, counts 0)."""
+    return lines.agg(
+        F.sum(F.col("BILL_AMT1").cast("bigint")).alias("bill_sum"),
+        F.count("BILL_AMT1").alias("bill_values"),
+        F.count_if(is_alert(threshold)).alias("alert_count"),
+        F.count_if(F.col(LABEL) == 1).alias("default_count"),
+        F.count(F.lit(1)).alias("total_count"),
+    )
+
+
 def alert_lines(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Every line whose newest payment is above the threshold."""
     return lines.where(is_alert(threshold)).select("ID", "PAY_AMT1", LIMIT, "file_name")
@@ -77,6 +89,8 @@ class MonitorBatchWriter:
             stats.write.mode("overwrite").parquet(f"{self.out_dir}/file_stats/batch_id={batch_id}")
             alerts = alert_lines(batch, self.threshold)
             alerts.write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}")
+            totals = batch_totals(batch, self.threshold)
+            totals.write.mode("overwrite").parquet(f"{self.out_dir}/batches/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -146,3 +160,19 @@ def running_report(spark: SparkSession, out_dir: str, arrivals: DataFrame) -> Da
             "running_avg_bill_amt1"
         ),
     )
+
+
+def batch_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per micro-batch: mean newest bill of that batch alone, alerts, defaults and lines.
+
+    ``batch_id, avg_bill_amt1, alert_count, default_count, total_count``; the mean is null for
+    a batch whose lines have no bill value.
+    """
+    totals = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{out_dir.rstrip('/')}/batches")
+    return totals.select(
+        "batch_id",
+        (F.col("bill_sum").cast("double") / F.col("bill_values")).alias("avg_bill_amt1"),
+        "alert_count",
+        "default_count",
+        "total_count",
+    )

@@ -77,6 +77,9 @@ def test_monitor_restart_and_replay(spark, scratch):
     alerts = sorted((r["ID"], r["PAY_AMT1"]) for r in monitor.alert_table(spark, out).collect())
     assert alerts == [(1, 60000), (1, 70000), (3, 50001)]
 
+    batches = monitor.batch_summary(spark, out).agg(F.sum("total_count"), F.sum("alert_count"), F.count("*")).first()
+    assert (batches[0], batches[1], batches[2]) == (7, 3, 4)
+
     running = {r["file_name"]: r for r in monitor.running_report(spark, out, _arrivals(spark)).collect()}
     assert [running[n]["cum_total_count"] for n in FILES] == [3, 5, 5, 7]
     assert [running[n]["cum_default_count"] for n in FILES] == [2, 2, 2, 2]
