@@ -24,10 +24,12 @@ _LOCAL = "_local_index"
 _LOCAL_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on the ordering. Without an explicit count, adaptive execution sizes the
+    partitions from the data (it only merges neighbouring ranges, so the order is kept)."""
     if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def _order(order_cols: list[str | Column]) -> list[Column]:
@@ -44,7 +46,7 @@ def with_position(
     """
     order = _order(order_cols)
     ranged = checkpointed(
-        df.repartitionByRange(_partitions(df, partitions), *order)
+        _range_partitioned(df, order, partitions)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col("_mid"), _LOCAL_BITS).cast("int"))
@@ -80,7 +82,7 @@ def running_totals(
     """
     order = _order(order_cols)
     ranged = checkpointed(
-        df.repartitionByRange(_partitions(df, partitions), *order).withColumn(_PART, F.spark_partition_id())
+        _range_partitioned(df, order, partitions).withColumn(_PART, F.spark_partition_id())
     )
     within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_local_{c}") for c in sum_cols])

@@ -165,15 +165,17 @@ def test_positions_and_running_totals_match_brute_force(spark):
     keys = [0] * 400 + [rng.randint(1, 300) for _ in range(800)]
     rows = [(k, i, rng.randint(0, 9)) for i, k in enumerate(keys)]
     df = spark.createDataFrame(rows, "k int, t int, v int").repartition(5)
-    positioned = ordering.with_position(df, ["k", "t"], partitions=6).collect()
     expected = {(k, t): i for i, (k, t, _) in enumerate(sorted(rows))}
-    assert {(r["k"], r["t"]): r["position"] for r in positioned} == expected
-    totals = ordering.running_totals(df, ["k", "t"], ["v"], partitions=6).collect()
+    for partitions in (6, None):
+        positioned = ordering.with_position(df, ["k", "t"], partitions=partitions).collect()
+        assert {(r["k"], r["t"]): r["position"] for r in positioned} == expected
     running, acc = {}, 0
     for k, t, v in sorted(rows):
         acc += v
         running[(k, t)] = acc
-    assert {(r["k"], r["t"]): r["cum_v"] for r in totals} == running
+    for partitions in (6, None):
+        totals = ordering.running_totals(df, ["k", "t"], ["v"], partitions=partitions).collect()
+        assert {(r["k"], r["t"]): r["cum_v"] for r in totals} == running
 
 
 def test_cast_failures_and_file_quality(spark):
