@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from riskframe.functions.casting import typed_fields
 from riskframe.operators import cleaning, preprocess, reports, validation
-from riskframe.schema import ACCOUNT_COLUMNS
+from riskframe.schema import ACCOUNT_COLUMNS, STATUS_COLUMNS
 from riskframe.sources.csv import write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
 from riskframe.sources.tables import account_lines, file_arrivals, spread
-from riskframe.sources.workspace import fresh_path
-
-log = logging.getLogger(__name__)
+from riskframe.sources.workspace import checkpointed, fresh_path
 
 
 def cast_fields_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +62,10 @@ def union_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_lines(account_lines(spark, data_dir))
 
 
+# Fields read by the dashboard's figures and charts.
+DASHBOARD_FIELDS = ["LIMIT_BAL", "EDUCATION", "AGE", *STATUS_COLUMNS, "default_payment_next_month"]
+
+
 def dashboard_charts(typed: DataFrame) -> dict[str, DataFrame]:
     """The data behind the dashboard's four charts."""
     return {
@@ -81,10 +81,11 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Headline figures over every delivered chunk file; the four chart tables are written beside.
 
-    Returns one row: ``total_customers, avg_credit_limit, default_rate``.
+    Returns one row: ``total_customers, avg_credit_limit, default_rate``. Only the fields the
+    figures and charts use are typed, once, and materialised for the five readers.
     """
     lines = account_lines(spark, data_dir).where(file_name_matches(glob_regex(glob)))
-    typed = typed_lines(lines, keep=[])
+    typed = checkpointed(spread(lines).select(*typed_fields(DASHBOARD_FIELDS)))
     root = charts_path or fresh_path(spark, "dashboard")
     for name, chart in dashboard_charts(typed).items():
         write_parquet(chart, f"{root}/{name}")

@@ -83,9 +83,17 @@ def score_all_accounts(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return m.score_with_model(accounts, model).select(ID, "probability", "prediction")
 
 
-def train_and_evaluate(typed: DataFrame, train_share: float = 0.8, seed: int = 42, max_iter: int = 10) -> DataFrame:
-    """Split labelled, complete records, fit on the training side and evaluate on the held-out side."""
-    usable = checkpointed(m.labelled(typed))
+def train_and_evaluate(
+    typed: DataFrame, train_share: float = 0.8, seed: int = 42, max_iter: int = 10, materialize: bool = True
+) -> DataFrame:
+    """Split labelled, complete records, fit on the training side and evaluate on the held-out side.
+
+    The usable rows are checkpointed first (the fit reads them once per iteration) unless the
+    caller passes rows that are already materialised.
+    """
+    usable = m.labelled(typed)
+    if materialize:
+        usable = checkpointed(usable)
     train, test = m.split(usable, train_share, seed)
     model = m.fit(train, max_iter=max_iter)
     scored = m.score_with_model(test, model).withColumnRenamed(LABEL, "label")
@@ -97,4 +105,4 @@ def default_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFram
     typed = checkpointed(typed_lines(account_lines(spark, data_dir), keep=[]))
     for row in cleaning.null_profile(typed, ACCOUNT_COLUMNS).collect():
         log.info("null count after typing: %s=%d", row["column_name"], row["null_count"])
-    return train_and_evaluate(typed)
+    return train_and_evaluate(typed, materialize=False)

@@ -6,7 +6,6 @@ All account values below are made up for the tests.
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.functions import casting
 from riskframe.functions.bands import limit_category, limit_category_cut
