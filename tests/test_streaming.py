@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.schema import ACCOUNT_COLUMNS
-from riskframe.streaming import ingest, latest, monitor
+from riskframe.streaming import ingest, latest, monitor, totals
 from riskframe.streaming.feed import read_feed_stream
 
 HEADER = ",".join(ACCOUNT_COLUMNS)
@@ -80,10 +80,6 @@ def test_monitor_restart_and_replay(spark, scratch):
     batches = monitor.batch_summary(spark, out).agg(F.sum("total_count"), F.sum("alert_count"), F.count("*")).first()
     assert (batches[0], batches[1], batches[2]) == (7, 3, 4)
 
-    running = {r["file_name"]: r for r in monitor.running_report(spark, out, _arrivals(spark)).collect()}
-    assert [running[n]["cum_total_count"] for n in FILES] == [3, 5, 5, 7]
-    assert [running[n]["cum_default_count"] for n in FILES] == [2, 2, 2, 2]
-    assert running["credit_chunk_3.csv"]["running_avg_bill_amt1"] == pytest.approx((100 + 200 + 1 + 1 + 300) / 5)
 
 
 def test_ingest_is_exactly_once_across_restarts(spark, scratch):
@@ -125,3 +121,22 @@ def test_latest_accounts_upsert_order_and_replay(spark, scratch):
     assert got[4]["line_no"] == 3
     snapshot = latest.compact(spark, table, os.path.join(scratch, "snapshot"))
     assert snapshot.count() == 4
+
+
+def test_running_totals_continue_from_state_after_restart(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    _deliver(landing, ["credit_chunk_0.csv", "credit_chunk_2.csv"])
+    totals.start_file_totals(read_feed_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    _deliver(landing, ["credit_chunk_1.csv", "credit_chunk_3.csv"])
+    totals.start_file_totals(read_feed_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    commits = sorted(os.listdir(os.path.join(ckpt, "commits")), key=lambda n: int(n) if n.isdigit() else -1)
+    os.remove(os.path.join(ckpt, "commits", commits[-1]))
+    os.remove(os.path.join(ckpt, "commits", f".{commits[-1]}.crc"))
+    totals.start_file_totals(read_feed_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    assert os.path.isdir(os.path.join(ckpt, "state"))
+    running = {r["file_name"]: r for r in totals.running_report(spark, out, _arrivals(spark)).collect()}
+    assert [running[n]["batch_seq"] for n in FILES] == [1, 2, 3, 4]
+    assert [running[n]["cum_total_count"] for n in FILES] == [3, 5, 5, 7]
+    assert [running[n]["cum_default_count"] for n in FILES] == [2, 2, 2, 2]
+    assert running["credit_chunk_0.csv"]["running_avg_bill_amt1"] == pytest.approx(150.0)
+    assert running["credit_chunk_3.csv"]["running_avg_bill_amt1"] == pytest.approx((100 + 200 + 1 + 1 + 300) / 5)
