@@ -16,4 +16,5 @@ def stated_sql(name: str) -> str:
 
 
 def stated_sql_names() -> list[str]:
+    """Names of the jobs whose result has a SQL statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -83,46 +83,57 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_bill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean September, August and July bill across all records."""
     return reports.avg_bill_trend(card_accounts(spark, data_dir))
 
 
 def default_rate_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per education code as a two-place percentage, highest first."""
     return reports.default_rate_by_education(card_accounts(spark, data_dir))
 
 
 def default_rate_by_limit_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per credit-limit band as a two-place percentage, highest first."""
     return reports.default_rate_by_limit_category(card_accounts(spark, data_dir))
 
 
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total six-month payments and total defaults over all records."""
     return reports.payment_totals(card_accounts(spark, data_dir))
 
 
 def avg_bill_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean six-month total bill per credit-limit band, highest first."""
     return reports.avg_bill_by_category(card_accounts(spark, data_dir))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of account records."""
     return reports.row_count(card_accounts(spark, data_dir))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, mean credit limit and default percentage for the dashboard headline."""
     return reports.portfolio_kpis(card_accounts(spark, data_dir))
 
 
 def limit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit limits in 50 equal-width bins, empty bins left out."""
     return reports.histogram(card_accounts(spark, data_dir), LIMIT, 50)
 
 
 def age_limit_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (age, limit, label) points with their record counts."""
     return reports.point_counts(card_accounts(spark, data_dir))
 
 
 def default_share_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded default share per non-null education code, in code order."""
     return reports.default_share_by_education(card_accounts(spark, data_dir))
 
 
 def pay_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean repayment status of each of the six months, newest first."""
     return reports.period_means(card_accounts(spark, data_dir))
 
 

@@ -52,6 +52,7 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives of the fixed score on labelled records."""
     return m.confusion_counts(_fixed_scores(spark, data_dir))
 
 
@@ -60,18 +61,22 @@ def _metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled records whose fixed-score prediction equals the label."""
     return _metric(spark, data_dir, "accuracy")
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision of the fixed score, weighted by class frequency."""
     return _metric(spark, data_dir, "weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class recall of the fixed score, weighted by class frequency (equals accuracy)."""
     return _metric(spark, data_dir, "weighted_recall")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class F1 of the fixed score, weighted by class frequency."""
     return _metric(spark, data_dir, "weighted_f1")
 
 
