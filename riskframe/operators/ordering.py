@@ -68,6 +68,33 @@ def with_position(
     )
 
 
+def _running(
+    df: DataFrame,
+    order_cols: list[str | Column],
+    columns: list[str],
+    combine: str,
+    prefix: str,
+    partitions: int | None,
+) -> DataFrame:
+    """Running sum or maximum of each column in order, by range partitions and partition offsets."""
+    order = _order(order_cols)
+    agg = {"sum": F.sum, "max": F.max}[combine]
+    ranged = checkpointed(
+        _range_partitioned(df, order, partitions).withColumn(_PART, F.spark_partition_id())
+    )
+    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[agg(c).over(within).alias(f"_local_{c}") for c in columns])
+    part_totals = ranged.groupBy(_PART).agg(*[agg(c).alias(f"_part_{c}") for c in columns])
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(_PART, *[agg(f"_part_{c}").over(before).alias(f"_offset_{c}") for c in columns])
+    joined = local.join(F.broadcast(offsets), _PART)
+    if combine == "sum":
+        merged = [(F.coalesce(F.col(f"_offset_{c}"), F.lit(0)) + F.col(f"_local_{c}")) for c in columns]
+    else:
+        merged = [F.greatest(F.col(f"_offset_{c}"), F.col(f"_local_{c}")) for c in columns]
+    return joined.select(*df.columns, *[m.alias(prefix + c) for m, c in zip(merged, columns)])
+
+
 def running_totals(
     df: DataFrame,
     order_cols: list[str | Column],
@@ -80,20 +107,15 @@ def running_totals(
     The ordering must be total (no ties) for the totals to be well defined. Each range partition
     accumulates its own rows; the partition totals, one row per partition, give the offsets.
     """
-    order = _order(order_cols)
-    ranged = checkpointed(
-        _range_partitioned(df, order, partitions).withColumn(_PART, F.spark_partition_id())
-    )
-    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_local_{c}") for c in sum_cols])
-    part_totals = ranged.groupBy(_PART).agg(*[F.sum(c).alias(f"_part_{c}") for c in sum_cols])
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        _PART,
-        *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols],
-    )
-    joined = local.join(F.broadcast(offsets), _PART)
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_offset_{c}") + F.col(f"_local_{c}")).alias(prefix + c) for c in sum_cols],
-    )
+    return _running(df, order_cols, sum_cols, "sum", prefix, partitions)
+
+
+def running_max(
+    df: DataFrame,
+    order_cols: list[str | Column],
+    max_cols: list[str],
+    prefix: str = "max_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + c``: the largest ``c`` over this row and every row before it in order."""
+    return _running(df, order_cols, max_cols, "max", prefix, partitions)

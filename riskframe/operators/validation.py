@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.casting import fails_typing, header_field
+from riskframe.operators.ordering import running_max
 from riskframe.schema import ACCOUNT_COLUMNS, ID
 
 
@@ -103,3 +104,28 @@ def repeated_lines(lines: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> Da
         F.col("_first.file_name").alias("first_file_name"),
         F.col("_first.line_no").alias("first_line_no"),
     )
+
+
+# Regular chunk files and their number: credit_chunk_<digits>.csv.
+CHUNK_NUMBER_REGEX = r"\Acredit_chunk_([0-9]+)\.csv\z"
+
+
+def late_files(arrivals: DataFrame) -> DataFrame:
+    """Chunk files first delivered after a higher-numbered chunk file.
+
+    Files are taken in order of first arrival (ties by name); a file is late when the largest
+    chunk number delivered up to it exceeds its own. Returns ``file_name, chunk_number,
+    first_arrived_at, max_earlier_chunk``. The running maximum is computed per range partition
+    with partition offsets, never in a single task.
+    """
+    first = first_arrivals(arrivals).where(F.col("file_name").rlike(CHUNK_NUMBER_REGEX))
+    numbered = first.withColumn(
+        "chunk_number", F.regexp_extract("file_name", CHUNK_NUMBER_REGEX, 1).try_cast("bigint")
+    ).where(F.col("chunk_number").isNotNull())
+    ranked = running_max(numbered, ["first_arrived_at", "file_name"], ["chunk_number"], prefix="_max_")
+    return ranked.where(F.col("_max_chunk_number") > F.col("chunk_number")).select(
+        "file_name",
+        "chunk_number",
+        "first_arrived_at",
+        F.col("_max_chunk_number").alias("max_earlier_chunk"),
+    )

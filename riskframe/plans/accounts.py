@@ -150,3 +150,8 @@ def default_rate_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame
 def repayment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month repayment status moves, counted per default label."""
     return reports.status_transitions(card_accounts(spark, data_dir))
+
+
+def default_rate_by_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per newest repayment status code (PAY_0), highest first."""
+    return reports.default_rate_by(card_accounts(spark, data_dir), "PAY_0", "PAY_0")

@@ -95,3 +95,8 @@ def dashboard_refresh(
 def feed_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed line contents delivered on more than one line, with copies, files and first location."""
     return validation.repeated_lines(account_lines(spark, data_dir))
+
+
+def feed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunk files first delivered after a higher-numbered chunk file, with that number."""
+    return validation.late_files(file_arrivals(spark, data_dir))

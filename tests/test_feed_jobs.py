@@ -16,6 +16,7 @@ JOBS = [
     "union_chunk_files",
     "dashboard_refresh",
     "feed_repeated_lines",
+    "feed_late_files",
 ]
 
 

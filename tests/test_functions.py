@@ -191,3 +191,16 @@ def test_cast_failures_and_file_quality(spark):
     assert len([r for r in failures if r["line_no"] == 4]) == 25
     quality = {r["file_name"]: tuple(r)[1:] for r in validation.feed_file_quality(lines).collect()}
     assert quality == {"f.csv": (3, 2, 1), "g.csv": (1, 1, 1)}
+
+
+def test_running_max_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(t, rng.randint(0, 50)) for t in range(500)]
+    df = spark.createDataFrame(rows, "t int, v int").repartition(3)
+    best, expected = -1, {}
+    for t, v in rows:
+        best = max(best, v)
+        expected[t] = best
+    for partitions in (4, None):
+        got = ordering.running_max(df, ["t"], ["v"], partitions=partitions).collect()
+        assert {r["t"]: r["max_v"] for r in got} == expected
