@@ -48,26 +48,25 @@ def is_alert(threshold: int = ALERT_THRESHOLD):
     return F.coalesce(F.col("PAY_AMT1") > F.lit(threshold), F.lit(False))
 
 
-def file_statistics(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """Mergeable per-file partial sums of a set of typed lines."""
-    return lines.groupBy("file_name").agg(
+def _measures(threshold: int) -> list:
+    """Mergeable partial sums: newest-bill sum and count, alert, default and line counts."""
+    return [
         F.sum(F.col("BILL_AMT1").cast("bigint")).alias("bill_sum"),
         F.count("BILL_AMT1").alias("bill_values"),
         F.count_if(is_alert(threshold)).alias("alert_count"),
         F.count_if(F.col(LABEL) == 1).alias("default_count"),
         F.count(F.lit(1)).alias("total_count"),
-    )
+    ]
+
+
+def file_statistics(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Per-file partial sums of a set of typed lines."""
+    return lines.groupBy("file_name").agg(*_measures(threshold))
 
 
 def batch_totals(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """One row for the whole set of lines, even when there are none (sums null, counts 0)."""
-    return lines.agg(
-        F.sum(F.col("BILL_AMT1").cast("bigint")).alias("bill_sum"),
-        F.count("BILL_AMT1").alias("bill_values"),
-        F.count_if(is_alert(threshold)).alias("alert_count"),
-        F.count_if(F.col(LABEL) == 1).alias("default_count"),
-        F.count(F.lit(1)).alias("total_count"),
-    )
+    return lines.agg(*_measures(threshold))
 
 
 def alert_lines(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
