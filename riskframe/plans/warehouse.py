@@ -22,7 +22,7 @@ CLEAN_TABLE = "credit_card_clean"
 def load_warehouse(spark: SparkSession, accounts: DataFrame, root: str, namespace: str = NAMESPACE) -> DataFrame:
     """Stage, create the namespace and the typed raw table, load strictly and build the clean table."""
     staged = stage(accounts, f"{root}/stage/credit_card")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{root}/{namespace}.db'")
+    wh.create_namespace(spark, namespace, f"{root}/{namespace}.db")
     raw, clean = f"{namespace}.{RAW_TABLE}", f"{namespace}.{CLEAN_TABLE}"
     wh.create_table(spark, raw, ACCOUNT_SCHEMA, f"{root}/tables/{RAW_TABLE}")
     wh.load_into(spark, staged, raw)

@@ -19,9 +19,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_namespace(spark: SparkSession, name: str) -> None:
-    """Create the namespace if it does not exist."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name)}")
+def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace if it does not exist, at ``location`` when given."""
+    where = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name)}{where}")
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
