@@ -3,13 +3,16 @@
 Files apply in order of first arrival (ties by name) and lines within a file by line number,
 so every line carries an apply order ``(first_arrived_at, file_name, line_no)``. Each micro-batch
 keeps only its newest line per account number and writes it to ``<table>/changes/batch_id=<n>``
-(overwritten on replay). The table is the merge of all change sets by account number, keeping
-the line with the greatest apply order; ``compact`` folds the change sets into a base snapshot.
-Because the merge takes a maximum, applying a batch twice or out of order changes nothing.
+(overwritten on replay). Every ``compact_every`` batches the writer merges the newest base
+snapshot with the later change sets into ``<table>/base/v=<n>`` and then records ``n`` in
+``<table>/_bases``. The table is the newest recorded base merged with the change sets after it,
+keeping per account number the line with the greatest apply order. Because the merge takes a
+maximum, applying a batch twice or out of order changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,39 +49,84 @@ def latest_per_key(changes: DataFrame, key: str = ID) -> DataFrame:
     return newest.select(*[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS], ORDER)
 
 
+BASE_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
 class LatestBatchWriter:
-    """``foreachBatch`` handler writing one batch's newest line per account number."""
+    """``foreachBatch`` handler writing one batch's newest line per account number.
+
+    Every ``compact_every`` batches (None: never) it also folds the change sets into a new base.
+    """
 
-    def __init__(self, table_path: str, arrivals: DataFrame):
+    def __init__(self, table_path: str, arrivals: DataFrame, compact_every: int | None = 50):
         self.table_path = table_path.rstrip("/")
         self.first = first_arrivals(arrivals)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         lines = batch.where(F.col(ID).isNotNull()).join(self.first, "file_name")
         ordered = lines.withColumn(ORDER, F.struct("first_arrived_at", "file_name", "line_no"))
         latest_per_key(ordered).write.mode("overwrite").parquet(f"{self.table_path}/changes/batch_id={batch_id}")
-
-
-def start_latest(stream: DataFrame, arrivals: DataFrame, table_path: str, checkpoint_dir: str, trigger: str | None = None):
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact(spark, self.table_path, batch_id)
+
+
+def start_latest(
+    stream: DataFrame,
+    arrivals: DataFrame,
+    table_path: str,
+    checkpoint_dir: str,
+    trigger: str | None = None,
+    compact_every: int | None = 50,
+):
     """Upsert a numbered feed stream into the latest-record table; returns the ``StreamingQuery``."""
-    writer = stream.writeStream.foreachBatch(LatestBatchWriter(table_path, arrivals)).outputMode("append")
+    handler = LatestBatchWriter(table_path, arrivals, compact_every)
+    writer = stream.writeStream.foreachBatch(handler).outputMode("append")
     return start(writer, checkpoint_dir, trigger)
 
 
-def _changes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{table_path.rstrip('/')}/changes").select(*CHANGE_SCHEMA.names)
-
-
-def latest_table(spark: SparkSession, table_path: str, base: DataFrame | None = None) -> DataFrame:
-    """The current latest record per account number, merged over all change sets (and a base)."""
-    changes = _changes(spark, table_path)
-    if base is not None:
-        changes = base.select(*CHANGE_SCHEMA.names).unionByName(changes)
-    return latest_per_key(changes).select(*RECORD_COLUMNS)
-
-
-def compact(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Fold every change set into one snapshot (one row per account number) at ``snapshot_path``."""
-    merged = latest_per_key(_changes(spark, table_path))
-    merged.write.mode("errorifexists").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+def _base_version(spark: SparkSession, table_path: str) -> int | None:
+    """The newest recorded base version, or None before the first compaction."""
+    try:
+        log = spark.read.schema(BASE_LOG_SCHEMA).parquet(f"{table_path}/_bases")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("version")).first()[0]
+
+
+def _merge_input(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
+    """The newest base (if any) and the change sets after it, up to batch ``up_to`` when given."""
+    table_path = table_path.rstrip("/")
+    changes = spark.read.schema(T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(
+        f"{table_path}/changes"
+    )
+    version = _base_version(spark, table_path)
+    if version is not None:
+        changes = changes.where(F.col("batch_id") > F.lit(version))
+    if up_to is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(up_to))
+    rows = changes.select(*CHANGE_SCHEMA.names)
+    if version is not None:
+        base = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table_path}/base/v={version}")
+        rows = base.select(*CHANGE_SCHEMA.names).unionByName(rows)
+    return rows
+
+
+def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current latest record per account number."""
+    return latest_per_key(_merge_input(spark, table_path)).select(*RECORD_COLUMNS)
+
+
+def compact(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    """Merge the newest base with the change sets up to batch ``version`` into base ``version``.
+
+    The base is written in full before its version is recorded, so readers never see it half
+    written; rewriting the same version (after a replayed batch) gives the same rows.
+    """
+    table_path = table_path.rstrip("/")
+    merged = latest_per_key(_merge_input(spark, table_path, up_to=version))
+    merged.write.mode("overwrite").parquet(f"{table_path}/base/v={version}")
+    record = spark.createDataFrame([(int(version),)], BASE_LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{table_path}/_bases")
+    return spark.read.parquet(f"{table_path}/base/v={version}")

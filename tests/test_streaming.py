@@ -119,8 +119,21 @@ def test_latest_accounts_upsert_order_and_replay(spark, scratch):
     assert sorted(got) == [1, 2, 3, 4]
     assert got[1]["file_name"] == "credit_chunk_3.csv" and got[1]["PAY_AMT1"] == 70000
     assert got[4]["line_no"] == 3
-    snapshot = latest.compact(spark, table, os.path.join(scratch, "snapshot"))
-    assert snapshot.count() == 4
+    assert latest.compact(spark, table, 100).count() == 4
+    assert {r["ID"]: r["PAY_AMT1"] for r in latest.latest_table(spark, table).collect()} == {
+        k: v["PAY_AMT1"] for k, v in got.items()
+    }
+
+
+def test_latest_accounts_compact_while_streaming(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    _deliver(landing, list(FILES), numbered=True)
+    stream = read_feed_stream(spark, landing, 1, numbered=True)
+    latest.start_latest(stream, _arrivals(spark), table, ckpt, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(table, "base", "v=1")) and os.path.isdir(os.path.join(table, "base", "v=3"))
+    got = {r["ID"]: (r["file_name"], r["PAY_AMT1"]) for r in latest.latest_table(spark, table).collect()}
+    assert got == {1: ("credit_chunk_3.csv", 70000), 2: ("credit_chunk_0.csv", 50000),
+                   3: ("credit_chunk_0.csv", 50001), 4: ("credit_chunk_1.csv", None)}
 
 
 def test_running_totals_continue_from_state_after_restart(spark, scratch):
