@@ -1,4 +1,7 @@
-"""History, warehouse and export jobs: SQL-stated results, round trips and failure cases."""
+"""History, warehouse and export jobs: SQL-stated results, round trips and failure cases.
+
+Rows built in these tests, including the deliberately broken CSV line, are made up for the tests.
+"""
 
 import datetime as dt
 import glob

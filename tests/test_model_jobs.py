@@ -1,4 +1,7 @@
-"""Default-model jobs: SQL-stated metrics, agreement with MLlib's evaluators, and fit quality."""
+"""Default-model jobs: SQL-stated metrics, agreement with MLlib's evaluators, and fit quality.
+
+Labels and scores built in these tests are made up for the tests.
+"""
 
 import math
 
