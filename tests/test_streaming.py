@@ -153,3 +153,18 @@ def test_running_totals_continue_from_state_after_restart(spark, scratch):
     assert [running[n]["cum_default_count"] for n in FILES] == [2, 2, 2, 2]
     assert running["credit_chunk_0.csv"]["running_avg_bill_amt1"] == pytest.approx(150.0)
     assert running["credit_chunk_3.csv"]["running_avg_bill_amt1"] == pytest.approx((100 + 200 + 1 + 1 + 300) / 5)
+
+
+def test_monitor_runs_on_a_timer_until_stopped(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    _deliver(landing, ["credit_chunk_0.csv"])
+    query = monitor.start_monitor(read_feed_stream(spark, landing, 1), out, ckpt, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(landing, ["credit_chunk_1.csv", "credit_chunk_3.csv"])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    totals = monitor.merged_file_statistics(spark, out).agg(F.sum("total_count"), F.sum("alert_count")).first()
+    assert (totals[0], totals[1]) == (7, 3)
