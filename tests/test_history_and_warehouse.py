@@ -123,3 +123,24 @@ def test_warehouse_insights_runs(spark, sf0001):
     reports = {r["report"] for r in out.select("report").distinct().collect()}
     assert {"bill_trend", "default_rate_by_education", "payment_totals", "payment_lookup_earlier",
             "payment_lookup_current", "avg_bill_by_category"} <= reports
+
+
+def test_chunk_files_read_back_as_the_table(spark, sf001, scratch):
+    out = os.path.join(scratch, "chunks")
+    summary = wh_jobs.chunk_export(spark, sf001, path=out).collect()
+    back = spark.read.schema(ACCOUNT_SCHEMA).option("header", True).csv(os.path.join(out, "credit_chunk_*.csv"))
+    table = spark.read.parquet(os.path.join(sf001, "card_accounts.parquet"))
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+    assert len([n for n in os.listdir(out) if n.endswith(".csv")]) == len(summary)
+    sizes = sorted((r["chunk"], r["row_count"]) for r in summary)
+    assert all(size == 1000 for _, size in sizes[:-1]) and 0 < sizes[-1][1] <= 1000
+
+
+def test_strict_load_fails_on_a_short_line(spark, scratch):
+    csv_dir = os.path.join(scratch, "short")
+    os.makedirs(csv_dir)
+    header = ",".join(f.name for f in ACCOUNT_SCHEMA.fields)
+    with open(os.path.join(csv_dir, "part.csv"), "w") as fh:
+        fh.write("\n".join([header, ",".join(["1"] * 25), ",".join(["2"] * 24)]) + "\n")
+    with pytest.raises(Exception):
+        load_csv_strict(spark, csv_dir).write.parquet(os.path.join(scratch, "table"))

@@ -135,3 +135,12 @@ def test_split_depends_on_seed(spark, sf001):
         b.select(F.monotonically_increasing_id().alias("k"), "b"), "k"
     )
     assert both.where("a != b").count() > 0
+
+
+def test_split_share_on_a_large_table(spark):
+    import os
+
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    counts = {r["split"]: r["count"] for r in jobs.train_test_split(spark, large).groupBy("split").count().collect()}
+    assert counts["train"] + counts["test"] >= 10000
+    assert abs(counts["train"] / (counts["train"] + counts["test"]) - 0.8) < 0.01
