@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,13 +65,9 @@ def split(
     return df.where(side == "train"), df.where(side == "test")
 
 
-def fit(
-    train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL, max_iter: int = 10
-) -> LogisticRegressionModel:
-    """Binary logistic regression: intercept, standardized features, no regularization.
-
-    Only rows labelled 0 or 1 train the model; any other label value is not a binary outcome.
-    """
+def classifier(features: list[str] = FEATURE_COLUMNS, label: str = LABEL, max_iter: int = 10) -> Pipeline:
+    """Assembler and binary logistic regression: intercept, standardized features, no regularization."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     estimator = LogisticRegression(
         family="binomial",
         featuresCol="features",
@@ -82,15 +79,27 @@ def fit(
         fitIntercept=True,
         threshold=0.5,
     )
+    return Pipeline(stages=[assembler, estimator])
+
+
+def fit(
+    train: DataFrame, features: list[str] = FEATURE_COLUMNS, label: str = LABEL, max_iter: int = 10
+) -> PipelineModel:
+    """Fit the classifier; only rows labelled 0 or 1 with every feature present train it.
+
+    Any other label value is not a binary outcome. The result can be saved with
+    ``model.write().save(path)`` and loaded with ``PipelineModel.load(path)``.
+    """
     binary = labelled(train, features, label).where(F.col(label).isin(0, 1))
-    data = assemble(binary, features).withColumn(label, F.col(label).cast("double"))
-    return estimator.fit(data.select("features", label))
+    data = binary.select(*features, F.col(label).cast("double").alias(label))
+    return classifier(features, label, max_iter).fit(data)
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
+def coefficient_table(spark: SparkSession, model: PipelineModel, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """``term, coefficient``: the intercept and one row per feature, on the original scale."""
-    rows = [("intercept", float(model.intercept))]
-    rows += [(name, float(value)) for name, value in zip(features, model.coefficients.toArray())]
+    regression = model.stages[-1]
+    rows = [("intercept", float(regression.intercept))]
+    rows += [(name, float(value)) for name, value in zip(features, regression.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
@@ -119,9 +128,9 @@ def score(
     )
 
 
-def score_with_model(df: DataFrame, model: LogisticRegressionModel, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
+def score_with_model(df: DataFrame, model: PipelineModel, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Add the model's probability of class 1 and its 0/1 prediction to rows with all features."""
-    scored = model.transform(assemble(complete_features(df, features), features))
+    scored = model.transform(complete_features(df, features))
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
         "features", "rawPrediction"
     )

@@ -80,11 +80,18 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metric(spark, data_dir, "weighted_f1")
 
 
-def score_all_accounts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Fit on the training split of labelled records; score every record with all features."""
+def score_all_accounts(
+    spark: SparkSession, data_dir: str, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """Fit on the training split of labelled records; score every record with all features.
+
+    The fitted model is saved at ``model_path`` when given, for scoring later batches.
+    """
     accounts = card_accounts(spark, data_dir)
     train, _ = m.split(m.labelled(accounts), seed=seed)
     model = m.fit(train)
+    if model_path:
+        model.write().save(model_path)
     return m.score_with_model(accounts, model).select(ID, "probability", "prediction")
 
 

@@ -115,8 +115,15 @@ def test_logreg_fit_beats_intercept_only(spark, sf001):
     assert loss < base
 
 
-def test_score_all_accounts(spark, sf001):
-    scored = jobs.score_all_accounts(spark, sf001)
+def test_score_all_accounts(spark, sf001, scratch):
+    import os
+
+    from pyspark.ml import PipelineModel
+
+    model_path = os.path.join(scratch, "model")
+    scored = jobs.score_all_accounts(spark, sf001, model_path=model_path)
+    reloaded = m.score_with_model(jobs.card_accounts(spark, sf001), PipelineModel.load(model_path))
+    assert sorted(r["probability"] for r in reloaded.collect()) == sorted(r["probability"] for r in scored.collect())
     complete = m.complete_features(jobs.card_accounts(spark, sf001)).count()
     assert scored.count() == complete
     assert scored.where("probability < 0 or probability > 1").count() == 0
@@ -144,3 +151,13 @@ def test_split_share_on_a_large_table(spark):
     counts = {r["split"]: r["count"] for r in jobs.train_test_split(spark, large).groupBy("split").count().collect()}
     assert counts["train"] + counts["test"] >= 10000
     assert abs(counts["train"] / (counts["train"] + counts["test"]) - 0.8) < 0.01
+
+
+def test_scores_rank_defaults_and_follow_repayment_status(spark, sf001):
+    accounts = jobs.card_accounts(spark, sf001)
+    scored = jobs.score_all_accounts(spark, sf001)
+    with_label = scored.join(accounts.select("ID", F.col("default_payment_next_month").alias("label"), "PAY_0").dropDuplicates(["ID"]), "ID")
+    assert m.auc_roc(with_label.where(F.col("label").isNotNull())).first()["auc"] > 0.70
+    late = with_label.where("PAY_0 >= 1").agg(F.avg("probability")).first()[0]
+    on_time = with_label.where("PAY_0 <= 0").agg(F.avg("probability")).first()[0]
+    assert late > on_time
