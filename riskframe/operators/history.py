@@ -2,11 +2,12 @@
 
 Layout under a table root::
 
-    <root>/v=<n>/        full snapshot of version n (Parquet)
-    <root>/_commits/     one small Parquet file per commit: (version, committed_at)
+    <root>/v=<n>-<id>/   full snapshot of version n (Parquet), one folder per write attempt
+    <root>/_commits/     one small Parquet file per commit: (version, committed_at, snapshot)
 
 A version is written in full before its commit record is appended, so a reader that resolves
-versions through the commit log never sees a half-written snapshot. Snapshots are immutable:
+versions through the commit log never sees a half-written snapshot. A write that fails leaves
+only an unrecorded folder, and a retry writes a new one. Snapshots are immutable:
 an update reads one version and writes the next, leaving every earlier version readable. Each
 snapshot keeps a hidden ``_row_id`` assigned when the table is created, so rows of different
 versions can be paired exactly. One writer per table is assumed.
@@ -15,14 +16,20 @@ versions can be paired exactly. One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROW_ID = "_row_id"
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.IntegerType(), False), T.StructField("committed_at", T.TimestampType(), False)]
+    [
+        T.StructField("version", T.IntegerType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("snapshot", T.StringType(), False),
+    ]
 )
 
 
@@ -30,8 +37,12 @@ class HistoryError(ValueError):
     """Raised for a read before the first commit or an inconsistent commit log."""
 
 
-def _snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def _new_snapshot(version: int) -> str:
+    return f"v={version}-{uuid.uuid4().hex}"
+
+
+def _snapshot_path(root: str, snapshot: str) -> str:
+    return f"{root.rstrip('/')}/{snapshot}"
 
 
 def _commits_path(root: str) -> str:
@@ -43,29 +54,53 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root))
 
 
-def _append_commit(spark: SparkSession, root: str, version: int, at: dt.datetime) -> None:
-    record = spark.createDataFrame([(version, at)], COMMIT_SCHEMA)
+def _append_commit(spark: SparkSession, root: str, version: int, at: dt.datetime, snapshot: str) -> None:
+    record = spark.createDataFrame([(version, at, snapshot)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(root))
 
 
-def _latest(spark: SparkSession, root: str, at: dt.datetime | None = None) -> tuple[int, dt.datetime] | None:
+def _latest(spark: SparkSession, root: str, at: dt.datetime | None = None) -> Row | None:
+    """The newest commit (at or before ``at`` when given): version, committed_at, snapshot."""
     log = commits(spark, root)
     if at is not None:
         log = log.where(F.col("committed_at") <= F.lit(at))
-    row = log.agg(F.max("version").alias("v"), F.max("committed_at").alias("t")).first()
-    return None if row["v"] is None else (row["v"], row["t"])
+    row = log.agg(F.max_by(F.struct("version", "committed_at", "snapshot"), "version").alias("c")).first()
+    return row["c"]
+
+
+def _write_snapshot(df: DataFrame, root: str, version: int) -> str:
+    snapshot = _new_snapshot(version)
+    df.write.mode("errorifexists").parquet(_snapshot_path(root, snapshot))
+    return snapshot
 
 
 def create(spark: SparkSession, df: DataFrame, root: str, at: dt.datetime) -> int:
-    """Write ``df`` as version 0 committed at ``at``; the root must be new."""
-    snapshot = df.withColumn(ROW_ID, F.monotonically_increasing_id())
-    snapshot.write.mode("errorifexists").parquet(_snapshot_path(root, 0))
-    _append_commit(spark, root, 0, at)
+    """Write ``df`` as version 0 committed at ``at``."""
+    if _has_commits(spark, root):
+        raise HistoryError(f"table at {root} already has committed versions")
+    snapshot = _write_snapshot(df.withColumn(ROW_ID, F.monotonically_increasing_id()), root, 0)
+    _append_commit(spark, root, 0, at, snapshot)
     return 0
 
 
+def _has_commits(spark: SparkSession, root: str) -> bool:
+    try:
+        return commits(spark, root).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def read_version(spark: SparkSession, root: str, version: int, with_row_ids: bool = False) -> DataFrame:
-    df = spark.read.parquet(_snapshot_path(root, version))
+    """Rows of one committed version."""
+    found = commits(spark, root).where(F.col("version") == version).select("snapshot").first()
+    if found is None:
+        raise HistoryError(f"table at {root} has no committed version {version}")
+    df = spark.read.parquet(_snapshot_path(root, found["snapshot"]))
+    return df if with_row_ids else df.drop(ROW_ID)
+
+
+def _read_commit(spark: SparkSession, root: str, commit: Row, with_row_ids: bool) -> DataFrame:
+    df = spark.read.parquet(_snapshot_path(root, commit["snapshot"]))
     return df if with_row_ids else df.drop(ROW_ID)
 
 
@@ -73,7 +108,7 @@ def read_current(spark: SparkSession, root: str, with_row_ids: bool = False) ->
     latest = _latest(spark, root)
     if latest is None:
         raise HistoryError(f"table at {root} has no committed version")
-    return read_version(spark, root, latest[0], with_row_ids)
+    return _read_commit(spark, root, latest, with_row_ids)
 
 
 def read_as_of(
@@ -95,7 +130,7 @@ def read_as_of(
     found = _latest(spark, root, at)
     if found is None:
         raise HistoryError(f"no version of {root} was committed at or before {at}")
-    return read_version(spark, root, found[0], with_row_ids)
+    return _read_commit(spark, root, found, with_row_ids)
 
 
 def update(
@@ -112,13 +147,13 @@ def update(
     latest = _latest(spark, root)
     if latest is None:
         raise HistoryError(f"table at {root} has no committed version")
-    version, committed = latest
+    version, committed = latest["version"], latest["committed_at"]
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if at <= committed:
         raise HistoryError(f"commit instant {at} is not after the current commit at {committed}")
-    current = read_version(spark, root, version, with_row_ids=True)
-    current.withColumns(assignments).write.mode("errorifexists").parquet(_snapshot_path(root, version + 1))
-    _append_commit(spark, root, version + 1, at)
+    current = _read_commit(spark, root, latest, with_row_ids=True)
+    snapshot = _write_snapshot(current.withColumns(assignments), root, version + 1)
+    _append_commit(spark, root, version + 1, at, snapshot)
     return version + 1
 
 

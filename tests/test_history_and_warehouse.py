@@ -144,3 +144,16 @@ def test_strict_load_fails_on_a_short_line(spark, scratch):
         fh.write("\n".join([header, ",".join(["1"] * 25), ",".join(["2"] * 24)]) + "\n")
     with pytest.raises(Exception):
         load_csv_strict(spark, csv_dir).write.parquet(os.path.join(scratch, "table"))
+
+
+def test_an_unrecorded_snapshot_does_not_block_a_retry(spark, scratch):
+    root = os.path.join(scratch, "t")
+    t0 = dt.datetime(2025, 1, 1)
+    history.create(spark, _table(spark, [(1, 10)]), root, t0)
+    # Left behind by an update whose write failed before its commit record.
+    _table(spark, [(1, 999)]).write.parquet(os.path.join(root, "v=1-abandoned"))
+    history.update(spark, root, hist_jobs.raise_newest_payment(), t0 + dt.timedelta(seconds=60))
+    assert [tuple(r) for r in history.read_current(spark, root).collect()] == [(1, 11)]
+    assert [tuple(r) for r in history.read_version(spark, root, 0).collect()] == [(1, 10)]
+    with pytest.raises(history.HistoryError):
+        history.create(spark, _table(spark, [(2, 1)]), root, t0)
