@@ -41,7 +41,7 @@ texts = st.one_of(
     st.none(),
     st.text(alphabet=ALPHABET, max_size=14),
     st.integers(min_value=-(2**64), max_value=2**64).map(str),
-    st.tuples(st.sampled_from(["", " ", "\t", "+", "-", " "]), st.integers(0, 10**12), st.sampled_from(["", ".5", ".", ".05", " \r"])).map(
+    st.tuples(st.sampled_from(["", " ", "\t", "+", "-", "\u00a0"]), st.integers(0, 10**12), st.sampled_from(["", ".5", ".", ".05", " \r"])).map(
         lambda t: f"{t[0]}{t[1]}{t[2]}"
     ),
 )
