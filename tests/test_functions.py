@@ -22,7 +22,7 @@ def _one_column(spark, values, ddl="v string"):
 TYPING_CASES = [
     (" 7 ", 7), ("1.9", 1), ("-1.9", -1), ("+12", 12), ("0012", 12), ("-0", 0), ("7\t", 7), ("\r8\r", 8),
     ("abc", None), ("", None), ("   ", None), ("5e+05", None), ("50,000", None), ("3000000000", None),
-    ("１", None), (" 7", None), ("7\u0085", None), ("1.", None), (".5", None), ("n/a", None),
+    ("\uff11", None), ("\u00a07", None), ("7\u0085", None), ("1.", None), (".5", None), ("n/a", None),
     ("NaN", None), ("1.2.3", None), ("--1", None), (None, None), ("2147483647", 2147483647), ("-2147483648", -2147483648),
 ]
 
