@@ -6,10 +6,16 @@ default and line counts), written to ``<out>/file_stats/batch_id=<n>``; its aler
 ``<out>/batches/batch_id=<n>``. The folders are overwritten when a batch is replayed after a
 restart, so the results hold every batch exactly once. Reports merge the partial sums per file,
 so it does not matter how files were grouped into batches.
+
+Every ``compact_every`` batches the handler folds the batches since the last compaction into one
+folder per output, ``<out>/compacted/<output>/upto=<n>``, and then records ``n`` in
+``<out>/_compactions``. Readers take the recorded compactions and the batch folders after the
+latest one, so a long-running feed does not leave its reports reading one small folder per batch.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,12 +80,56 @@ def alert_lines(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame
     return lines.where(is_alert(threshold)).select("ID", "PAY_AMT1", LIMIT, "file_name")
 
 
+OUTPUT_SCHEMAS = {"file_stats": FILE_STATS_SCHEMA, "alerts": ALERT_SCHEMA, "batches": FILE_STATS_SCHEMA}
+COMPACTION_SCHEMA = T.StructType([T.StructField("upto", T.LongType(), False)])
+
+
+def _compactions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Recorded compactions, oldest first."""
+    try:
+        log = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{out_dir}/_compactions")
+    except AnalysisException:
+        return []
+    return sorted({r["upto"] for r in log.collect()})
+
+
+def read_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
+    """All rows of one monitor output: recorded compactions and the batch folders after them."""
+    out_dir = out_dir.rstrip("/")
+    schema = OUTPUT_SCHEMAS[output]
+    batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
+    done = _compactions(spark, out_dir)
+    if not done:
+        return batches
+    later = batches.where(F.col("batch_id") > F.lit(done[-1]))
+    compacted = spark.read.schema(schema).parquet(*[f"{out_dir}/compacted/{output}/upto={n}" for n in done])
+    return compacted.unionByName(later)
+
+
+def compact_monitor(spark: SparkSession, out_dir: str, upto: int) -> None:
+    """Fold the batches after the last compaction, up to batch ``upto``, into compacted folders."""
+    out_dir = out_dir.rstrip("/")
+    done = [n for n in _compactions(spark, out_dir) if n < upto]
+    after = done[-1] if done else -1
+    for output, schema in OUTPUT_SCHEMAS.items():
+        batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
+        chunk = batches.where((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(upto)))
+        chunk.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/compacted/{output}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], COMPACTION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{out_dir}/_compactions"
+    )
+
+
 class MonitorBatchWriter:
-    """``foreachBatch`` handler writing one batch's file statistics and alerts idempotently."""
+    """``foreachBatch`` handler writing one batch's file statistics and alerts idempotently.
+
+    Every ``compact_every`` batches (None: never) it also compacts the outputs.
+    """
 
-    def __init__(self, out_dir: str, threshold: int = ALERT_THRESHOLD):
+    def __init__(self, out_dir: str, threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100):
         self.out_dir = out_dir.rstrip("/")
         self.threshold = threshold
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -92,18 +142,21 @@ class MonitorBatchWriter:
             totals.write.mode("overwrite").parquet(f"{self.out_dir}/batches/batch_id={batch_id}")
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact_monitor(batch.sparkSession, self.out_dir, batch_id)
 
 
 def start_monitor(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = None,
-                  threshold: int = ALERT_THRESHOLD):
+                  threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100):
     """Run the monitor over a typed feed stream; returns the ``StreamingQuery``."""
-    writer = stream.writeStream.foreachBatch(MonitorBatchWriter(out_dir, threshold)).outputMode("append")
+    handler = MonitorBatchWriter(out_dir, threshold, compact_every)
+    writer = stream.writeStream.foreachBatch(handler).outputMode("append")
     return start(writer, checkpoint_dir, trigger)
 
 
 def merged_file_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The monitor's partial sums merged per file over all batches."""
-    stats = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{out_dir.rstrip('/')}/file_stats")
+    stats = read_output(spark, out_dir, "file_stats")
     return stats.groupBy("file_name").agg(
         *[F.sum(c).alias(c) for c in ["bill_sum", "bill_values", "alert_count", "default_count", "total_count"]]
     )
@@ -111,7 +164,7 @@ def merged_file_statistics(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every alert line written by the monitor."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir.rstrip('/')}/alerts").drop("batch_id")
+    return read_output(spark, out_dir, "alerts").drop("batch_id")
 
 
 def arrival_order(arrivals: DataFrame) -> DataFrame:
@@ -143,7 +196,7 @@ def batch_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     ``batch_id, avg_bill_amt1, alert_count, default_count, total_count``; the mean is null for
     a batch whose lines have no bill value.
     """
-    totals = spark.read.schema(FILE_STATS_SCHEMA).parquet(f"{out_dir.rstrip('/')}/batches")
+    totals = read_output(spark, out_dir, "batches")
     return totals.select(
         "batch_id",
         (F.col("bill_sum").cast("double") / F.col("bill_values")).alias("avg_bill_amt1"),

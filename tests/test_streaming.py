@@ -168,3 +168,18 @@ def test_monitor_runs_on_a_timer_until_stopped(spark, scratch):
         query.stop()
     totals = monitor.merged_file_statistics(spark, out).agg(F.sum("total_count"), F.sum("alert_count")).first()
     assert (totals[0], totals[1]) == (7, 3)
+
+
+def test_monitor_compaction_keeps_results(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    _deliver(landing, list(FILES))
+    monitor.start_monitor(read_feed_stream(spark, landing, 1), out, ckpt, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(out, "compacted", "file_stats"))) == ["upto=1", "upto=3"]
+    report = {r["file_name"]: tuple(r)[2:] for r in monitor.monitor_report(spark, out, _arrivals(spark)).collect()}
+    assert report["credit_chunk_0.csv"] == (150.0, 2, 2, 3)
+    assert report["credit_chunk_3.csv"][1:] == (1, 0, 2)
+    assert monitor.alert_table(spark, out).count() == 3
+    assert monitor.batch_summary(spark, out).count() == 4
+    # Replaying the last batch after its compaction rewrites the same rows.
+    monitor.compact_monitor(spark, out, 3)
+    assert monitor.alert_table(spark, out).count() == 3
