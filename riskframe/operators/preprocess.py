@@ -59,17 +59,28 @@ def derive_features(df: DataFrame) -> DataFrame:
     )
 
 
-def preprocess(typed: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> DataFrame:
-    """Fill, de-duplicate, rename and derive: 28 columns out.
+def preprocess_with_profile(typed: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> tuple[DataFrame, dict]:
+    """Fill, de-duplicate, rename and derive (28 columns out), with the input's null counts.
 
     Means are taken over every row, repeats included, before de-duplication, so filled rows may
-    then collapse into one. The null counts of the typed input are logged.
+    then collapse into one. The null counts come from the same aggregate pass as the means.
     """
     nulls, fills = profile_and_fill_values(typed.select(*columns), columns)
     for c in columns:
         log.info("null count after typing: %s=%d", c, nulls[c])
     filled = fill_nulls(typed.select(*columns), fills)
-    return derive_features(rename(deduplicate(filled), CLEAN_RENAMES))
+    return derive_features(rename(deduplicate(filled), CLEAN_RENAMES)), nulls
+
+
+def preprocess(typed: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> DataFrame:
+    """Fill, de-duplicate, rename and derive: 28 columns out (see ``preprocess_with_profile``)."""
+    return preprocess_with_profile(typed, columns)[0]
+
+
+def null_count_table(spark, nulls: dict) -> DataFrame:
+    """``position, column_name, null_count`` from per-column null counts, in column order."""
+    rows = [(i, c, int(n)) for i, (c, n) in enumerate(nulls.items(), start=1)]
+    return spark.createDataFrame(rows, "position int, column_name string, null_count bigint")
 
 
 def strict_clean(typed: DataFrame, columns: list[str] = ACCOUNT_COLUMNS) -> DataFrame:

@@ -43,10 +43,17 @@ def file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.file_arrival_audit(file_arrivals(spark, data_dir), account_lines(spark, data_dir))
 
 
-def batch_preprocess(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Type, fill, de-duplicate, rename and derive the feed; write it as Parquet and return it."""
+def batch_preprocess(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, null_report_path: str | None = None
+) -> DataFrame:
+    """Type, fill, de-duplicate, rename and derive the feed; write it as Parquet and return it.
+
+    The null count of each typed field is logged, and written to ``null_report_path`` when given.
+    """
     typed = typed_lines(account_lines(spark, data_dir), keep=[])
-    result = preprocess.preprocess(typed)
+    result, nulls = preprocess.preprocess_with_profile(typed)
+    if null_report_path:
+        write_parquet(preprocess.null_count_table(spark, nulls), null_report_path)
     path = write_parquet(result, output_path or fresh_path(spark, "preprocessed"))
     return spark.read.parquet(path)
 

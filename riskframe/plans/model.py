@@ -112,9 +112,16 @@ def train_and_evaluate(
     return m.evaluate(scored)
 
 
-def default_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the typed feed and report held-out AUC, accuracy and weighted class metrics."""
+def default_model_train_evaluate(spark: SparkSession, data_dir: str, null_report_path: str | None = None) -> DataFrame:
+    """Train on the typed feed and report held-out AUC, accuracy and weighted class metrics.
+
+    The null count of each typed field is logged, and written to ``null_report_path`` when given.
+    """
     typed = checkpointed(typed_lines(account_lines(spark, data_dir), keep=[]))
-    for row in cleaning.null_profile(typed, ACCOUNT_COLUMNS).collect():
+    profile = cleaning.null_profile(typed, ACCOUNT_COLUMNS)
+    if null_report_path:
+        profile.write.mode("overwrite").parquet(null_report_path)
+        profile = spark.read.parquet(null_report_path)
+    for row in profile.collect():
         log.info("null count after typing: %s=%d", row["column_name"], row["null_count"])
     return train_and_evaluate(typed, materialize=False)

@@ -30,3 +30,11 @@ def test_matches_sql(spark, sf001, name):
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(feed, name)(spark, odd)
     assert_same_rows(df, odd, stated_sql(name))
+
+
+def test_preprocess_publishes_null_counts(spark, sf001, scratch):
+    import os
+
+    report = os.path.join(scratch, "nulls")
+    feed.batch_preprocess(spark, sf001, null_report_path=report)
+    assert_same_rows(spark.read.parquet(report), sf001, stated_sql("null_profile"))
