@@ -1,4 +1,4 @@
-"""The feed typing expression against a direct statement of the rule, on generated text.
+"""Typing and banding expressions against direct statements of their rules, on generated input.
 
 The generated strings are made up for the test; they mix the characters dirty feed fields hold.
 """
@@ -65,3 +65,37 @@ def test_typing_matches_the_rule(spark, values):
 
 def expected_blank(text):
     return all(ord(ch) <= 32 for ch in text)
+
+
+def band_rule(limit):
+    """Warehouse rule: bounds tested in turn; null and everything above fall through to High."""
+    if limit is not None and limit <= 50000:
+        return "Low"
+    if limit is not None and limit <= 200000:
+        return "Medium"
+    return "High"
+
+
+def interval_rule(limit):
+    """Interval rule: (0, 50000], (50000, 200000], (200000, inf); null outside."""
+    if limit is None or limit <= 0:
+        return None
+    return "Low" if limit <= 50000 else "Medium" if limit <= 200000 else "High"
+
+
+limits = st.one_of(
+    st.none(),
+    st.sampled_from([-1, 0, 1, 49999, 50000, 50001, 199999, 200000, 200001, 1500000]),
+    st.integers(min_value=-(2**31), max_value=2**31 - 1),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(limits, min_size=1, max_size=60))
+def test_limit_bands_match_their_rules(spark, values):
+    from riskframe.functions.bands import limit_category, limit_category_cut
+
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    rows = df.select(limit_category("v").alias("a"), limit_category_cut("v").alias("b")).collect()
+    assert [r["a"] for r in rows] == [band_rule(v) for v in values]
+    assert [r["b"] for r in rows] == [interval_rule(v) for v in values]
