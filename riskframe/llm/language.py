@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.texts import map_texts
@@ -150,9 +150,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).where("lang is not null and text <> ''")
     digest = F.xxhash64("text")
-    texts = rows.groupBy("lang", digest.alias("digest")).agg(F.count("*").alias("n"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    drawn = texts.withColumn("k", order).where(F.col("k") <= SAMPLE_DOCUMENTS).select("lang", "digest")
+    # The smallest digest of each of so many classes: a few rows per language, whatever its share of all.
+    drawn = rows.groupBy("lang", F.pmod(digest, F.lit(SAMPLE_DOCUMENTS)).alias("k")).agg(F.min(digest).alias("digest")).drop("k")
     found = rows.withColumn("digest", digest).join(F.broadcast(drawn), ["lang", "digest"])
     found = found.groupBy("lang", "digest").agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
     samples: dict[str, str] = {}
