@@ -54,17 +54,23 @@ def _features(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None =
     return both // N_FEATURES, both % N_FEATURES
 
 
-def telling_features(documents: np.ndarray, having: np.ndarray) -> np.ndarray:
-    """The features that speak for a class. ``documents`` are the numbers per class, ``having`` those with each feature."""
-    found = np.zeros(having.shape[1], dtype=bool)
-    for inside, own in zip(having, documents, strict=True):
-        outside, others = having.sum(axis=0) - inside, max(documents.sum() - own, 1)
-        own = max(own, 1)
-        rate = (inside + outside) / (own + others)
-        error = np.sqrt(np.maximum(rate * (1 - rate), 1e-12) * (1 / own + 1 / others))
-        ratio = np.log((inside + 0.5) / (own + 1)) - np.log((outside + 0.5) / (others + 1))
-        found |= (inside / own - outside / others > CLEAR * error) & (ratio > TELLING)
-    return found
+def telling_features(found: DataFrame, documents: dict[str, int]) -> list[int]:
+    """The features that speak for a class, of rows with ``class`` and ``features``; counted and judged by Spark."""
+    if not documents:
+        return []
+    each = found.select("class", F.explode("features").alias("feature"))
+    having = each.groupBy("feature").agg(*(F.count_if(F.col("class") == c).alias(c) for c in documents))
+    everyone = F.lit(0)
+    for name in documents:
+        everyone = everyone + F.col(name)
+    telling = F.lit(False)
+    for name, own in documents.items():
+        others = max(sum(documents.values()) - own, 1)
+        inside, outside, rate = F.col(name), everyone - F.col(name), everyone / (own + others)
+        error = F.sqrt(rate * (1 - rate) * (1 / own + 1 / others))
+        ratio = F.log((inside + 0.5) / (own + 1)) - F.log((outside + 0.5) / (others + 1))
+        telling |= (inside / own - outside / others > CLEAR * error) & (ratio > TELLING)
+    return sorted(r["feature"] for r in having.where(telling).select("feature").collect())
 
 
 def fit_weights(classes: np.ndarray, owner: np.ndarray, feature: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -130,18 +136,17 @@ def learn_classes(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     found = stored(map_texts(rows, "text", "features array<int>", kernel, ["class"]), "labelled-features")
     documents = {r["class"]: r["count"] for r in found.groupBy("class").count().collect()}
     classes = sorted({GOOD, POOR, TOXIC} | set(documents))
-    having = np.zeros((len(classes), N_FEATURES))
-    each = found.select("class", F.explode("features").alias("feature")).groupBy("class", "feature").count().toPandas()
-    having[each["class"].map(classes.index).to_numpy(dtype=np.int64), each["feature"].to_numpy(dtype=np.int64)] = each["count"]
-    counts = telling_features(np.array([documents.get(c, 0) for c in classes], dtype=float), having)
-
-    telling = F.array(*map(F.lit, np.flatnonzero(counts).tolist())).cast("array<int>")
-    rows = found.select("class", F.array_intersect("features", telling).alias("features")).toPandas()
-    sizes = rows["features"].str.len().to_numpy(dtype=np.int64)
-    feature = np.concatenate([np.zeros(0, np.int64), *rows["features"]]).astype(np.int64)
-    place = np.cumsum(counts) - 1
-    truth = rows["class"].map(classes.index).to_numpy(dtype=np.int64)
-    weights = fit_weights(truth, np.repeat(np.arange(len(rows)), sizes), place[feature], (len(classes), int(counts.sum())))
+    chosen = np.array(telling_features(found, documents), dtype=np.int64)
+    counts = np.zeros(N_FEATURES, dtype=bool)
+    counts[chosen] = True
+
+    telling = F.array(*map(F.lit, chosen.tolist())).cast("array<int>")
+    rows = found.select("class", F.array_intersect("features", telling).alias("features")).toArrow()
+    features = rows["features"].combine_chunks()
+    truth = np.array([classes.index(c) for c in rows["class"].to_pylist()], dtype=np.int64)
+    owner = np.repeat(np.arange(len(rows)), features.value_lengths().to_numpy())
+    place = np.searchsorted(chosen, features.flatten().to_numpy())
+    weights = fit_weights(truth, owner, place, (len(classes), len(chosen)))
     return ClassModel(classes, counts, weights)
 
 

@@ -219,7 +219,7 @@ def element_frequency(texts: DataFrame) -> np.ndarray:
         return parts
 
     parts = map_texts(texts, "text", "parts array<int>", kernel, []).select(F.explode("parts").alias("part"))
-    counts = parts.groupBy("part").agg(F.count("*").alias("n")).toPandas()
+    counts = parts.groupBy("part").agg(F.count("*").alias("n")).toArrow()
     frequency = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
     frequency[counts["part"].to_numpy()] = counts["n"].to_numpy()
     return frequency

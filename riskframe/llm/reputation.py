@@ -63,6 +63,14 @@ def _with_weight(level: DataFrame) -> DataFrame:
     return level.withColumn("weight", F.lit(1 / fitted - 1))
 
 
+def _below(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """The children with their prior: the parent's posterior rate without the child's own pages."""
+    above = parents.select(on, *(F.col(c).alias(f"_{c}_") for c in ("n", "good", "prior", "weight")))
+    others = F.col("_good_") - F.col("good") + F.col("_weight_") * F.col("_prior_")
+    joined = children.join(above, on).withColumn("prior", others / (F.col("_n_") - F.col("n") + F.col("_weight_")))
+    return _with_weight(joined.drop("_n_", "_good_", "_prior_", "_weight_"))
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Per host: labelled and good pages, mean and standard deviation of its posterior rate of good pages.
 
@@ -76,10 +84,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     everywhere = counts.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0]
     suffixes = counts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(0.5 if everywhere is None else everywhere))
-    suffixes = _with_weight(suffixes).select("suffix", posterior.alias("prior"))
-    domains = counts.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix")
-    domains = _with_weight(domains).select("domain", posterior.alias("prior"))
-    hosts = _with_weight(counts.join(domains, "domain"))
+    domains = _below(counts.groupBy("suffix", "domain").agg(*sums), _with_weight(suffixes), "suffix")
+    hosts = _below(counts, domains.drop("suffix"), "domain")
     rate = hosts.select("host", "n", "good", "weight", posterior.alias("rate"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
     return rate.select("host", "n", "good", "rate", deviation.alias("deviation"))
