@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.casting import typed_field
@@ -37,14 +35,28 @@ def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def mean_parts(column: str) -> list[Column]:
+    """The exact sum and the count of an integer column's values."""
+    return [F.sum(F.col(column).cast("decimal(20,0)")).alias(f"sum_{column}"), F.count(column).alias(f"n_{column}")]
+
+
+def truncated_mean(row: Row, column: str) -> int | None:
+    """The mean from ``mean_parts``, truncated toward zero; None without values."""
+    total, n = row[f"sum_{column}"], row[f"n_{column}"]
+    if not n:
+        return None
+    mean = abs(int(total)) // n
+    return -mean if total < 0 else mean
+
+
 def column_fill_values(df: DataFrame, columns: list[str] | None = None) -> dict[str, int | None]:
     """Each column's mean over its non-null values, truncated toward zero; None if all null.
 
     One aggregate row comes back to the driver: a single number per column, whatever the data size.
     """
     columns = list(df.columns if columns is None else columns)
-    means = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
-    return {c: (None if means[c] is None else int(math.trunc(means[c]))) for c in columns}
+    row = df.agg(*[total for c in columns for total in mean_parts(c)]).first()
+    return {c: truncated_mean(row, c) for c in columns}
 
 
 def impute_mean(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -37,6 +37,11 @@ class HistoryError(ValueError):
     """Raised for a read before the first commit or an inconsistent commit log."""
 
 
+def _utc(at: dt.datetime) -> dt.datetime:
+    """The instant with its zone; one without a zone is UTC."""
+    return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
+
+
 def _new_snapshot(version: int) -> str:
     return f"v={version}-{uuid.uuid4().hex}"
 
@@ -55,7 +60,7 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _append_commit(spark: SparkSession, root: str, version: int, at: dt.datetime, snapshot: str) -> None:
-    record = spark.createDataFrame([(version, at, snapshot)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, _utc(at), snapshot)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits_path(root))
 
 
@@ -63,7 +68,7 @@ def _latest(spark: SparkSession, root: str, at: dt.datetime | None = None) -> Ro
     """The newest commit (at or before ``at`` when given): version, committed_at, snapshot."""
     log = commits(spark, root)
     if at is not None:
-        log = log.where(F.col("committed_at") <= F.lit(at))
+        log = log.where(F.col("committed_at") <= F.lit(_utc(at)))
     row = log.agg(F.max_by(F.struct("version", "committed_at", "snapshot"), "version").alias("c")).first()
     return row["c"]
 
@@ -124,7 +129,7 @@ def read_as_of(
     time). An instant before the first commit is an error, not an empty table.
     """
     if at is None:
-        base = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        base = now or dt.datetime.now(dt.timezone.utc)
         at = base + dt.timedelta(seconds=offset_s)
     found = _latest(spark, root, at)
     if found is None:
@@ -146,8 +151,9 @@ def update(
     latest = _latest(spark, root)
     if latest is None:
         raise HistoryError(f"table at {root} has no committed version")
-    version, committed = latest["version"], latest["committed_at"]
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # Spark gives timestamps in the local zone, without naming it.
+    version, committed = latest["version"], latest["committed_at"].astimezone(dt.timezone.utc)
+    at = _utc(at or dt.datetime.now(dt.timezone.utc))
     if at <= committed:
         raise HistoryError(f"commit instant {at} is not after the current commit at {committed}")
     current = _read_commit(spark, root, latest, with_row_ids=True)

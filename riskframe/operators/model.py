@@ -152,9 +152,18 @@ def auc_roc(scored: DataFrame, label: str = "label", score_col: str = "probabili
             F.count_if(F.col(label) == 0).alias("_neg"),
         )
     )
+    return area_from_counts(per_score)
+
+
+def area_from_counts(per_score: DataFrame) -> DataFrame:
+    """The area from a row per score with its positives and negatives: ``_score, _pos, _neg``."""
     cumulative = running_totals(per_score, ["_score"], ["_neg"], prefix="_cum")
     terms = cumulative.select(
-        (F.col("_pos") * (F.lit(2) * (F.col("_cum_neg") - F.col("_neg")) + F.col("_neg"))).cast("decimal(38,0)").alias("_t"),
+        # Counts of billions overflow a bigint when multiplied.
+        (
+            F.col("_pos").cast("decimal(18,0)")
+            * (F.lit(2) * (F.col("_cum_neg") - F.col("_neg")) + F.col("_neg")).cast("decimal(19,0)")
+        ).alias("_t"),
         "_pos",
         "_neg",
     )

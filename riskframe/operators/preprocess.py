@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.bands import limit_category, limit_category_cut
 from riskframe.functions.rowwise import row_mean, row_total
-from riskframe.operators.cleaning import deduplicate, drop_incomplete, rename
+from riskframe.operators.cleaning import deduplicate, drop_incomplete, mean_parts, rename, truncated_mean
 from riskframe.schema import ACCOUNT_COLUMNS, BILL_COLUMNS, CLEAN_RENAMES, LIMIT, STATUS_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,10 @@ def profile_and_fill_values(df: DataFrame, columns: list[str] = ACCOUNT_COLUMNS)
     """
     aggs = []
     for c in columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"), *mean_parts(c)]
     row = df.agg(*aggs).first()
-    nulls = {c: int(row[f"n_{c}"]) for c in columns}
-    fills = {c: (None if row[f"m_{c}"] is None else int(row[f"m_{c}"])) for c in columns}
+    nulls = {c: int(row[f"nulls_{c}"]) for c in columns}
+    fills = {c: truncated_mean(row, c) for c in columns}
     return nulls, fills
 
 

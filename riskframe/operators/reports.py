@@ -285,9 +285,20 @@ def utilization_band(bill: str = "BILL_AMT1", limit: str = LIMIT) -> Column:
 
 
 def default_rate_by_utilization(df: DataFrame) -> DataFrame:
-    """Default rate per utilization band of the newest bill; records without a band are left out."""
-    banded = df.where(utilization_band().isNotNull())
-    return default_rate_by(banded, utilization_band(), "utilization_band")
+    """Default rate per utilization band of the newest bill; records without a band are a group of their own."""
+    return default_rate_by(df, utilization_band(), "utilization_band")
+
+
+def bill_trend() -> Column:
+    """Whether the least-squares line through the six monthly bills rises, falls or is flat; null if a bill is."""
+    # The slope's sign, from the months' distances to the middle, newest first.
+    slope = sum(((F.col(c).cast("bigint") * w) for c, w in zip(BILL_COLUMNS, (5, 3, 1, -1, -3, -5))), F.lit(0))
+    return F.when(slope > 0, "rising").when(slope < 0, "falling").when(slope == 0, "flat")
+
+
+def default_rate_by_bill_trend(df: DataFrame) -> DataFrame:
+    """Default rate per trend of the six monthly bills."""
+    return default_rate_by(df, bill_trend(), "bill_trend")
 
 
 def status_transitions(df: DataFrame, label: str = LABEL) -> DataFrame:

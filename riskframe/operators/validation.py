@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.casting import fails_typing, header_field
-from riskframe.operators.ordering import running_max
+from riskframe.operators.ordering import running_max, with_position
 from riskframe.schema import ACCOUNT_COLUMNS, ID
 
 
@@ -113,7 +113,7 @@ CHUNK_NUMBER_REGEX = r"\Acredit_chunk_([0-9]+)\.csv\z"
 def late_files(arrivals: DataFrame) -> DataFrame:
     """Chunk files first delivered after a higher-numbered chunk file.
 
-    Files are taken in order of first arrival (ties by name); a file is late when the largest
+    Files are taken in order of first arrival (ties by number); a file is late when the largest
     chunk number delivered up to it exceeds its own. Returns ``file_name, chunk_number,
     first_arrived_at, max_earlier_chunk``. The running maximum is computed per range partition
     with partition offsets, never in a single task.
@@ -122,10 +122,28 @@ def late_files(arrivals: DataFrame) -> DataFrame:
     numbered = first.withColumn(
         "chunk_number", F.regexp_extract("file_name", CHUNK_NUMBER_REGEX, 1).try_cast("bigint")
     ).where(F.col("chunk_number").isNotNull())
-    ranked = running_max(numbered, ["first_arrived_at", "file_name"], ["chunk_number"], prefix="_max_")
+    ranked = running_max(numbered, ["first_arrived_at", "chunk_number"], ["chunk_number"], prefix="_max_")
     return ranked.where(F.col("_max_chunk_number") > F.col("chunk_number")).select(
         "file_name",
         "chunk_number",
         "first_arrived_at",
         F.col("_max_chunk_number").alias("max_earlier_chunk"),
     )
+
+
+def delivery_gaps(arrivals: DataFrame) -> DataFrame:
+    """Per feeder host, the longest pause between consecutive deliveries, the earliest of equal ones.
+
+    Deliveries are numbered in order of host and time and each is joined with the one before it, so a
+    host with most of the deliveries is spread over tasks. Null hosts are one group; a host with a
+    single delivery has no pause.
+    """
+    numbered = with_position(arrivals.select("feeder_host", "arrived_at"), ["feeder_host", "arrived_at"], "_at")
+    before = numbered.select((F.col("_at") + 1).alias("_at"), F.col("feeder_host").alias("_host"), F.col("arrived_at").alias("_before"))
+    pause = F.unix_micros("arrived_at") - F.unix_micros("_before")
+    found = F.when(
+        F.col("_before").isNotNull() & F.col("feeder_host").eqNullSafe(F.col("_host")),
+        F.struct((-pause).alias("shorter"), F.col("_before").alias("gap_start"), F.col("arrived_at").alias("gap_end")),
+    )
+    longest = numbered.join(before, "_at", "left").groupBy("feeder_host").agg(F.min(found).alias("g"))
+    return longest.select("feeder_host", (-F.col("g.shorter") / F.lit(1e6)).alias("longest_gap_s"), "g.gap_start", "g.gap_end")

@@ -155,3 +155,8 @@ def repayment_status_transitions(spark: SparkSession, data_dir: str) -> DataFram
 def default_rate_by_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate per newest repayment status code (PAY_0), highest first."""
     return reports.default_rate_by(card_accounts(spark, data_dir), "PAY_0", "PAY_0")
+
+
+def default_rate_by_bill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate by whether the six monthly bills rise, fall or stay flat."""
+    return reports.default_rate_by_bill_trend(card_accounts(spark, data_dir))

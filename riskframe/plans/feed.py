@@ -9,7 +9,7 @@ from riskframe.operators import cleaning, preprocess, reports, validation
 from riskframe.schema import ACCOUNT_COLUMNS, STATUS_COLUMNS
 from riskframe.sources.csv import write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
-from riskframe.sources.tables import account_lines, file_arrivals, spread
+from riskframe.sources.tables import account_lines, file_arrivals
 from riskframe.sources.workspace import checkpointed, fresh_path
 
 
@@ -26,14 +26,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failures(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine every field whose text does not type; returns the written quarantine table."""
-    failures = validation.cast_failures(spread(account_lines(spark, data_dir)))
+    failures = validation.cast_failures(account_lines(spark, data_dir))
     path = write_parquet(failures, quarantine_path or fresh_path(spark, "quarantine"))
     return spark.read.parquet(path)
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Publish the per-file validation report: lines, bad lines and repeated headers."""
-    report = validation.feed_file_quality(spread(account_lines(spark, data_dir)))
+    report = validation.feed_file_quality(account_lines(spark, data_dir))
     path = write_parquet(report, report_path or fresh_path(spark, "feed-quality"))
     return spark.read.parquet(path)
 
@@ -48,12 +48,12 @@ def batch_preprocess(
 ) -> DataFrame:
     """Type, fill, de-duplicate, rename and derive the feed; write it as Parquet and return it.
 
-    The null count of each typed field is logged, and written to ``null_report_path`` when given.
+    The null count of each typed field is logged and written to ``null_report_path``, by default a
+    new folder beside the job's others.
     """
     typed = typed_lines(account_lines(spark, data_dir), keep=[])
     result, nulls = preprocess.preprocess_with_profile(typed)
-    if null_report_path:
-        write_parquet(preprocess.null_count_table(spark, nulls), null_report_path)
+    write_parquet(preprocess.null_count_table(spark, nulls), null_report_path or fresh_path(spark, "null-report"))
     path = write_parquet(result, output_path or fresh_path(spark, "preprocessed"))
     return spark.read.parquet(path)
 
@@ -92,7 +92,7 @@ def dashboard_refresh(
     figures and charts use are typed, once, and materialised for the five readers.
     """
     lines = account_lines(spark, data_dir).where(file_name_matches(glob_regex(glob)))
-    typed = checkpointed(spread(lines).select(*typed_fields(DASHBOARD_FIELDS)))
+    typed = checkpointed(lines.select(*typed_fields(DASHBOARD_FIELDS)))
     root = charts_path or fresh_path(spark, "dashboard")
     for name, chart in dashboard_charts(typed).items():
         write_parquet(chart, f"{root}/{name}")
@@ -107,3 +107,8 @@ def feed_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk files first delivered after a higher-numbered chunk file, with that number."""
     return validation.late_files(file_arrivals(spark, data_dir))
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feeder host, the longest pause between consecutive deliveries."""
+    return validation.delivery_gaps(file_arrivals(spark, data_dir))

@@ -37,7 +37,7 @@ def build_history(spark: SparkSession, data_dir: str, root: str | None = None, f
 def pay_amount_update(spark: SparkSession, data_dir: str, factor: float = PAYMENT_FACTOR) -> DataFrame:
     """Commit the 10% newest-payment raise as a new version of the table and return that version."""
     root = fresh_path(spark, "account-history")
-    created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    created = dt.datetime.now(dt.timezone.utc)
     history.create(spark, card_accounts(spark, data_dir), root, created)
     history.update(spark, root, raise_newest_payment(factor))
     return history.read_current(spark, root)

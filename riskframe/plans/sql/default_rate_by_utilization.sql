@@ -1,7 +1,8 @@
--- Default rate per band of newest bill against limit; records without both, or a limit at or below 0, left out.
+-- Default rate per band of newest bill against limit; records without both, or a limit at or below 0, in a null band.
 WITH g AS (
   SELECT
     CASE
+      WHEN BILL_AMT1 IS NULL OR LIMIT_BAL IS NULL OR LIMIT_BAL <= 0 THEN NULL
       WHEN CAST(BILL_AMT1 AS BIGINT) <= 0 THEN 'credit_or_zero'
       WHEN CAST(BILL_AMT1 AS BIGINT) * 10 <= CAST(LIMIT_BAL AS BIGINT) * 3 THEN 'up_to_30pct'
       WHEN CAST(BILL_AMT1 AS BIGINT) * 10 <= CAST(LIMIT_BAL AS BIGINT) * 6 THEN 'up_to_60pct'
@@ -12,7 +13,6 @@ WITH g AS (
     count(*) AS total_clients,
     CAST(sum(default_payment_next_month) AS BIGINT) AS default_count
   FROM card_accounts
-  WHERE BILL_AMT1 IS NOT NULL AND LIMIT_BAL > 0
   GROUP BY 1
 )
 SELECT

@@ -12,7 +12,7 @@ numbered AS (
 ranked AS (
   SELECT
     *,
-    max(chunk_number) OVER (ORDER BY first_arrived_at, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_chunk
+    max(chunk_number) OVER (ORDER BY first_arrived_at, chunk_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_chunk
   FROM numbered
   WHERE chunk_number IS NOT NULL
 )

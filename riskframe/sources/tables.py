@@ -27,16 +27,3 @@ def account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery log of the feed directory: delivery_id, file_name, arrived_at, feeder_host."""
     return read_table(spark, data_dir, FILE_ARRIVALS)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least as many partitions as the session has cores, when fewer.
-
-    A table stored as a few large row groups is read by a few tasks, and CPU-heavy work after the
-    scan (typing text with regular expressions) would then run on a few cores. A large table
-    already scans as many more tasks than cores, and then this returns the DataFrame unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -1,11 +1,14 @@
 """Catalog tables: namespace, typed raw table, strict bulk load and the clean table.
 
-Tables are external Parquet tables at explicit locations, so replacing a table never depends on
-the session's warehouse folder.
+Tables are external Parquet tables at explicit locations. Each version of a table is written to a new
+folder under its location before the name is pointed at it, so a table can be replaced in place and a
+failed write leaves the old one as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,20 +28,27 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name)}{where}")
 
 
+def _publish(df: DataFrame, name: str, location: str) -> None:
+    """Write a new version of a table under ``location``, then point the name at it."""
+    path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    df.sparkSession.catalog.createTable(name, path=path, source="parquet")
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
     """Create or replace an empty typed Parquet table at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.createDataFrame([], schema).write.format("parquet").option("path", location).saveAsTable(name)
+    _publish(spark.createDataFrame([], schema), name, location)
 
 
 def load_into(spark: SparkSession, staged_uri: str, table: str, schema: T.StructType = ACCOUNT_SCHEMA) -> DataFrame:
     """Bulk-load staged header CSV into ``table`` by position, all or nothing.
 
     Any field that does not parse under the declared type, or a line with the wrong number of
-    fields, fails the load's single write job, which then commits no files.
+    fields, fails the load's single write job, and the table stays as it was.
     """
-    staged = load_csv_strict(spark, staged_uri, schema)
-    staged.write.insertInto(table, overwrite=True)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first()
+    _publish(load_csv_strict(spark, staged_uri, schema), table, described["data_type"].rsplit("/", 1)[0])
     return spark.table(table)
 
 
@@ -51,6 +61,5 @@ def clean_columns(raw: DataFrame) -> list:
 def build_clean_table(spark: SparkSession, raw_table: str, clean_table: str, location: str) -> DataFrame:
     """Create or replace the clean table from the raw one; nothing is filled or dropped."""
     raw = spark.table(raw_table)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(clean_table)}")
-    raw.select(*clean_columns(raw)).write.format("parquet").option("path", location).saveAsTable(clean_table)
+    _publish(raw.select(*clean_columns(raw)), clean_table, location)
     return spark.table(clean_table)

@@ -1,19 +1,19 @@
 """Latest record per account number, upserted from the feed stream.
 
-Files apply in order of first arrival (ties by name) and lines within a file by line number,
-so every line carries an apply order ``(first_arrived_at, file_name, line_no)``. Each micro-batch
-keeps only its newest line per account number and writes it to ``<table>/changes/batch_id=<n>``
-(overwritten on replay). Every ``compact_every`` batches the writer merges the newest base
-snapshot with the later change sets into ``<table>/base/v=<n>`` and then records ``n`` in
-``<table>/_bases``. The table is the newest recorded base merged with the change sets after it,
-keeping per account number the line with the greatest apply order. Because the merge takes a
-maximum, applying a batch twice or out of order changes nothing.
+Files apply in order of first arrival (ties by name) and lines within a file by line number. The
+delivery log may learn of a file after its lines were streamed, so arrival order isn't applied while
+streaming. Each micro-batch keeps the last line per account number and file and writes it to
+``<table>/changes/batch_id=<n>`` (overwritten on replay). Every ``compact_every`` batches the writer
+merges the newest base snapshot with the later change sets into ``<table>/base/v=<n>`` and then records
+``n`` in ``<table>/_bases``. Readers join the delivery log as it stands then and keep the record of the
+latest file per account number; lines of a file without a log entry wait for it. Because every merge
+takes a maximum, applying a batch twice or out of order changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,66 +22,57 @@ from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ID
 from riskframe.streaming.feed import start
 
 RECORD_COLUMNS = [*ACCOUNT_COLUMNS, "file_name", "line_no"]
-ORDER = "_apply_order"
 CHANGE_SCHEMA = T.StructType(
     [
         *ACCOUNT_SCHEMA.fields,
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
-        T.StructField(
-            ORDER,
-            T.StructType(
-                [
-                    T.StructField("first_arrived_at", T.TimestampType()),
-                    T.StructField("file_name", T.StringType()),
-                    T.StructField("line_no", T.LongType()),
-                ]
-            ),
-        ),
     ]
 )
 
 
-def latest_per_key(changes: DataFrame, key: str = ID) -> DataFrame:
-    """Per key, the row with the greatest apply order (a partial aggregate, safe for hot keys)."""
+def _last(rows: DataFrame, keys: list[str], order: str | Column) -> DataFrame:
+    """Per keys, the row with the greatest order (a partial aggregate, safe for hot keys)."""
     record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-    newest = changes.groupBy(key).agg(F.max_by(record, F.col(ORDER)).alias("_r"), F.max(ORDER).alias(ORDER))
-    return newest.select(*[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS], ORDER)
+    newest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max_by(record, order).alias("_r"))
+    return newest.select("_r.*")
+
+
+def last_per_file(changes: DataFrame) -> DataFrame:
+    """Per account number and file, its last line."""
+    return _last(changes, [ID, "file_name"], "line_no")
 
 
 BASE_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
 
 
 class LatestBatchWriter:
-    """``foreachBatch`` handler writing one batch's newest line per account number.
+    """``foreachBatch`` handler writing one batch's last line per account number and file.
 
     Every ``compact_every`` batches (None: never) it also folds the change sets into a new base.
     """
 
-    def __init__(self, table_path: str, arrivals: DataFrame, compact_every: int | None = 50):
+    def __init__(self, table_path: str, compact_every: int | None = 50):
         self.table_path = table_path.rstrip("/")
-        self.first = first_arrivals(arrivals)
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.where(F.col(ID).isNotNull()).join(self.first, "file_name")
-        ordered = lines.withColumn(ORDER, F.struct("first_arrived_at", "file_name", "line_no"))
-        latest_per_key(ordered).write.mode("overwrite").parquet(f"{self.table_path}/changes/batch_id={batch_id}")
+        lines = batch.where(F.col(ID).isNotNull())
+        last_per_file(lines).select(*CHANGE_SCHEMA.names).write.mode("overwrite").parquet(f"{self.table_path}/changes/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact(spark, self.table_path, batch_id)
 
 
 def start_latest(
     stream: DataFrame,
-    arrivals: DataFrame,
     table_path: str,
     checkpoint_dir: str,
     trigger: str | None = None,
     compact_every: int | None = 50,
 ):
     """Upsert a numbered feed stream into the latest-record table; returns the ``StreamingQuery``."""
-    handler = LatestBatchWriter(table_path, arrivals, compact_every)
+    handler = LatestBatchWriter(table_path, compact_every)
     writer = stream.writeStream.foreachBatch(handler).outputMode("append")
     return start(writer, checkpoint_dir, trigger)
 
@@ -113,9 +104,10 @@ def _merge_input(spark: SparkSession, table_path: str, up_to: int | None = None)
     return rows
 
 
-def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current latest record per account number."""
-    return latest_per_key(_merge_input(spark, table_path)).select(*RECORD_COLUMNS)
+def latest_table(spark: SparkSession, table_path: str, arrivals: DataFrame) -> DataFrame:
+    """The latest record per account number, by the delivery log as it stands now."""
+    delivered = _merge_input(spark, table_path).join(first_arrivals(arrivals), "file_name")
+    return _last(delivered, [ID], F.struct("first_arrived_at", "file_name", "line_no"))
 
 
 def compact(spark: SparkSession, table_path: str, version: int) -> DataFrame:
@@ -125,7 +117,7 @@ def compact(spark: SparkSession, table_path: str, version: int) -> DataFrame:
     written; rewriting the same version (after a replayed batch) gives the same rows.
     """
     table_path = table_path.rstrip("/")
-    merged = latest_per_key(_merge_input(spark, table_path, up_to=version))
+    merged = last_per_file(_merge_input(spark, table_path, up_to=version))
     merged.write.mode("overwrite").parquet(f"{table_path}/base/v={version}")
     record = spark.createDataFrame([(int(version),)], BASE_LOG_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{table_path}/_bases")

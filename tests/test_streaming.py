@@ -108,30 +108,45 @@ def test_alert_sink_keeps_every_alert_once(spark, scratch):
 def test_latest_accounts_upsert_order_and_replay(spark, scratch):
     landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
     _deliver(landing, ["credit_chunk_3.csv"], numbered=True)
-    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), _arrivals(spark), table, ckpt).awaitTermination()
+    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), table, ckpt).awaitTermination()
     # An earlier-arriving file processed later must not override the later file's record.
     _deliver(landing, ["credit_chunk_0.csv", "credit_chunk_1.csv"], numbered=True)
-    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), _arrivals(spark), table, ckpt).awaitTermination()
+    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), table, ckpt).awaitTermination()
     shutil.rmtree(os.path.join(ckpt, "commits"))
     os.makedirs(os.path.join(ckpt, "commits"))
-    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), _arrivals(spark), table, ckpt).awaitTermination()
-    got = {r["ID"]: r for r in latest.latest_table(spark, table).collect()}
+    latest.start_latest(read_feed_stream(spark, landing, 1, numbered=True), table, ckpt).awaitTermination()
+    got = {r["ID"]: r for r in latest.latest_table(spark, table, _arrivals(spark)).collect()}
     assert sorted(got) == [1, 2, 3, 4]
     assert got[1]["file_name"] == "credit_chunk_3.csv" and got[1]["PAY_AMT1"] == 70000
     assert got[4]["line_no"] == 3
-    assert latest.compact(spark, table, 100).count() == 4
-    assert {r["ID"]: r["PAY_AMT1"] for r in latest.latest_table(spark, table).collect()} == {
+    assert latest.compact(spark, table, 100).count() == 5
+    assert {r["ID"]: r["PAY_AMT1"] for r in latest.latest_table(spark, table, _arrivals(spark)).collect()} == {
         k: v["PAY_AMT1"] for k, v in got.items()
     }
 
 
+def test_latest_accounts_of_files_logged_after_the_start(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    _deliver(landing, ["credit_chunk_0.csv"], numbered=True)
+    stream = read_feed_stream(spark, landing, 1, numbered=True)
+    query = latest.start_latest(stream, table, ckpt, trigger="1 second")
+    query.processAllAvailable()
+    _deliver(landing, ["credit_chunk_1.csv"], numbered=True)
+    query.processAllAvailable()
+    query.stop()
+    log = _arrivals(spark)
+    early = log.where("file_name = 'credit_chunk_0.csv'")
+    assert {r["ID"] for r in latest.latest_table(spark, table, early).collect()} == {1, 2, 3}
+    assert {r["ID"] for r in latest.latest_table(spark, table, log).collect()} == {1, 2, 3, 4}
+
+
 def test_latest_accounts_compact_while_streaming(spark, scratch):
     landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
     _deliver(landing, list(FILES), numbered=True)
     stream = read_feed_stream(spark, landing, 1, numbered=True)
-    latest.start_latest(stream, _arrivals(spark), table, ckpt, compact_every=2).awaitTermination()
+    latest.start_latest(stream, table, ckpt, compact_every=2).awaitTermination()
     assert os.path.isdir(os.path.join(table, "base", "v=1")) and os.path.isdir(os.path.join(table, "base", "v=3"))
-    got = {r["ID"]: (r["file_name"], r["PAY_AMT1"]) for r in latest.latest_table(spark, table).collect()}
+    got = {r["ID"]: (r["file_name"], r["PAY_AMT1"]) for r in latest.latest_table(spark, table, _arrivals(spark)).collect()}
     assert got == {1: ("credit_chunk_3.csv", 70000), 2: ("credit_chunk_0.csv", 50000),
                    3: ("credit_chunk_0.csv", 50001), 4: ("credit_chunk_1.csv", None)}
 
