@@ -3,7 +3,7 @@
     python -m riskframe JOB DATA_DIR [--output PATH] [--show N]
 
 JOB is the name of a job in ``riskframe.plans`` (for example ``default_rate_by_education``);
-DATA_DIR holds the account tables as Parquet. The result is written as Parquet to ``--output``
+DATA_DIR holds the account tables as Parquet, or for ``batch_preprocess`` the feed's CSV files. The result is written as Parquet to ``--output``
 when given, otherwise its first rows are printed. ``python -m riskframe --list`` lists the jobs.
 """
 
@@ -25,7 +25,7 @@ def jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] in (["spark", "data_dir"], ["spark", "feed_dir"]):
                 found[name] = fn
     return found
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.bands import limit_category as limit_band
 from riskframe.functions.bands import limit_category_cut as limit_interval
 from riskframe.functions.rowwise import row_mean
-from riskframe.operators import cleaning, reports
+from riskframe.operators import cleaning, reports, scorecard
 from riskframe.schema import ID, LIMIT, STATUS_COLUMNS
 from riskframe.sources.tables import card_accounts
 
@@ -160,3 +160,8 @@ def default_rate_by_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_bill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate by whether the six monthly bills rise, fall or stay flat."""
     return reports.default_rate_by_bill_trend(card_accounts(spark, data_dir))
+
+
+def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and bad accounts, weight of evidence and information value per attribute and decile bin."""
+    return scorecard.scorecard_bins(card_accounts(spark, data_dir))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.casting import typed_fields
-from riskframe.operators import cleaning, preprocess, reports, validation
+from riskframe.operators import cleaning, deliveries, preprocess, reports, scorecard, validation
 from riskframe.schema import ACCOUNT_COLUMNS, STATUS_COLUMNS
-from riskframe.sources.csv import write_parquet
+from riskframe.sources.csv import read_csv_text, write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
-from riskframe.sources.tables import account_lines, file_arrivals
-from riskframe.sources.workspace import checkpointed, fresh_path
+from riskframe.sources.tables import account_lines, card_accounts, file_arrivals
+from riskframe.sources.workspace import fresh_path, stored
 
 
 def cast_fields_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,14 @@ def file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_preprocess(
-    spark: SparkSession, data_dir: str, output_path: str | None = None, null_report_path: str | None = None
+    spark: SparkSession, feed_dir: str, output_path: str | None = None, null_report_path: str | None = None
 ) -> DataFrame:
-    """Type, fill, de-duplicate, rename and derive the feed; write it as Parquet and return it.
+    """Type, fill, de-duplicate, rename and derive a feed of header CSV; write it as Parquet and return it.
 
-    The null count of each typed field is logged and written to ``null_report_path``, by default a
+    ``feed_dir`` is one CSV file, a folder of them or a glob. The null count of each typed field is logged and written to ``null_report_path``, by default a
     new folder beside the job's others.
     """
-    typed = typed_lines(account_lines(spark, data_dir), keep=[])
+    typed = stored(typed_lines(read_csv_text(spark, feed_dir), keep=[]), "typed-feed")
     result, nulls = preprocess.preprocess_with_profile(typed)
     write_parquet(preprocess.null_count_table(spark, nulls), null_report_path or fresh_path(spark, "null-report"))
     path = write_parquet(result, output_path or fresh_path(spark, "preprocessed"))
@@ -92,7 +92,7 @@ def dashboard_refresh(
     figures and charts use are typed, once, and materialised for the five readers.
     """
     lines = account_lines(spark, data_dir).where(file_name_matches(glob_regex(glob)))
-    typed = checkpointed(lines.select(*typed_fields(DASHBOARD_FIELDS)))
+    typed = stored(lines.select(*typed_fields(DASHBOARD_FIELDS)), "dashboard-fields")
     root = charts_path or fresh_path(spark, "dashboard")
     for name, chart in dashboard_charts(typed).items():
         write_parquet(chart, f"{root}/{name}")
@@ -112,3 +112,14 @@ def feed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feeder host, the longest pause between consecutive deliveries."""
     return validation.delivery_gaps(file_arrivals(spark, data_dir))
+
+
+def feed_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account's record in the delivered feed, with the period it was current."""
+    delivered = deliveries.delivered_lines(account_lines(spark, data_dir), file_arrivals(spark, data_dir))
+    return deliveries.account_versions(deliveries.typed_deliveries(delivered))
+
+
+def feed_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each attribute of the landed feed has moved from the warehouse accounts."""
+    return scorecard.population_drift(card_accounts(spark, data_dir), typed_lines(account_lines(spark, data_dir), keep=[]))

@@ -11,8 +11,9 @@ from riskframe.operators import cleaning
 from riskframe.operators import model as m
 from riskframe.schema import ACCOUNT_COLUMNS, ID, LABEL
 from riskframe.sources.feed import typed_lines
+from riskframe.sources.csv import write_parquet
 from riskframe.sources.tables import account_lines, card_accounts
-from riskframe.sources.workspace import checkpointed
+from riskframe.sources.workspace import fresh_path, stored
 
 log = logging.getLogger(__name__)
 
@@ -100,12 +101,12 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Split labelled, complete records, fit on the training side and evaluate on the held-out side.
 
-    The usable rows are checkpointed first (the fit reads them once per iteration) unless the
-    caller passes rows that are already materialised.
+    The usable rows are stored first (the fit and the scoring both read them) unless the caller passes
+    rows that are already materialised.
     """
     usable = m.labelled(typed)
     if materialize:
-        usable = checkpointed(usable)
+        usable = stored(usable, "model-rows")
     train, test = m.split(usable, train_share, seed)
     model = m.fit(train, max_iter=max_iter)
     scored = m.score_with_model(test, model).withColumnRenamed(LABEL, "label")
@@ -115,13 +116,12 @@ def train_and_evaluate(
 def default_model_train_evaluate(spark: SparkSession, data_dir: str, null_report_path: str | None = None) -> DataFrame:
     """Train on the typed feed and report held-out AUC, accuracy and weighted class metrics.
 
-    The null count of each typed field is logged, and written to ``null_report_path`` when given.
+    The null count of each typed field is written to ``null_report_path``, by default a new folder
+    beside the job's others, and logged.
     """
-    typed = checkpointed(typed_lines(account_lines(spark, data_dir), keep=[]))
+    typed = stored(typed_lines(account_lines(spark, data_dir), keep=[]), "typed-feed")
     profile = cleaning.null_profile(typed, ACCOUNT_COLUMNS)
-    if null_report_path:
-        profile.write.mode("overwrite").parquet(null_report_path)
-        profile = spark.read.parquet(null_report_path)
-    for row in profile.collect():
+    report = write_parquet(profile, null_report_path or fresh_path(spark, "null-report"))
+    for row in spark.read.parquet(report).orderBy("position").collect():
         log.info("null count after typing: %s=%d", row["column_name"], row["null_count"])
     return train_and_evaluate(typed, materialize=False)

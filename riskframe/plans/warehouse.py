@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import history, reports
+from riskframe.functions.casting import typed_field
+from riskframe.operators import cleaning, deliveries, history, reports
 from riskframe.plans.history import HISTORY_START, READ_DELAY, READ_OFFSET_S, UPDATE_DELAY, raise_newest_payment
-from riskframe.schema import ACCOUNT_SCHEMA, CLEAN_RENAMES
+from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, CLEAN_RENAMES, ID
 from riskframe.sources import warehouse as wh
 from riskframe.sources.csv import load_csv_strict, stage, write_parquet
 from riskframe.sources.export import export_chunks
-from riskframe.sources.tables import card_accounts
-from riskframe.sources.workspace import fresh_path
+from riskframe.sources.tables import account_lines, card_accounts, file_arrivals
+from riskframe.sources.workspace import fresh_path, stored
 
 NAMESPACE = "credit_analytics"
 RAW_TABLE = "credit_card_raw"
@@ -34,6 +35,27 @@ def warehouse_load(spark: SparkSession, data_dir: str, namespace: str = NAMESPAC
     return load_warehouse(spark, card_accounts(spark, data_dir), fresh_path(spark, "warehouse"), namespace)
 
 
+def warehouse_feed_merge(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = NAMESPACE,
+    quarantine_path: str | None = None,
+    null_report_path: str | None = None,
+) -> DataFrame:
+    """The clean table after each account's last delivered record has replaced its old ones.
+
+    Delivered lines without an account number go to ``quarantine_path`` as text, the null count of each
+    typed field to ``null_report_path``; both are by default new folders beside the job's others.
+    """
+    warehouse_load(spark, data_dir, namespace)
+    delivered = deliveries.delivered_lines(account_lines(spark, data_dir), file_arrivals(spark, data_dir))
+    write_parquet(delivered.where(typed_field(ID).isNull()), quarantine_path or fresh_path(spark, "quarantine"))
+    typed = stored(deliveries.typed_deliveries(delivered), "typed-feed")
+    write_parquet(cleaning.null_profile(typed, ACCOUNT_COLUMNS), null_report_path or fresh_path(spark, "null-report"))
+    records = stored(deliveries.latest_records(typed), "latest-records")
+    return wh.merge_into_clean(records, f"{namespace}.{CLEAN_TABLE}")
+
+
 def load_typed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the account table as header CSV and bulk-load it back under the declared schema."""
     root = fresh_path(spark, "typed-load")

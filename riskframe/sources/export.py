@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import with_position
 
+# File-system calls under way at the same time while chunk files get their names.
+RENAMES_AT_ONCE = 32
+
 
 def _hadoop_fs(spark, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,16 +60,19 @@ def export_chunks(
     )
     spark = df.sparkSession
     jvm, root, fs = _hadoop_fs(spark, path)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("chunk=")):
-            continue
-        chunk = name.split("=", 1)[1]
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
-        if len(parts) != 1:
-            raise RuntimeError(f"chunk {chunk} was written as {len(parts)} files")
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(root, f"{prefix}{chunk}.csv"))
-        fs.delete(status.getPath(), True)
+
+    def give_final_name(part) -> None:
+        folder = part.getParent()
+        chunk = folder.getName().split("=", 1)[1]
+        if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(root, f"{prefix}{chunk}.csv")):
+            raise RuntimeError(f"the file of chunk {chunk} could not be renamed")
+        fs.delete(folder, True)
+
+    parts = [status.getPath() for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "chunk=*/*.csv"))]
+    if len({part.getParent().getName() for part in parts}) != len(parts):
+        raise RuntimeError("a chunk was written as more than one file")
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(give_final_name, parts))
     return assigned.groupBy("chunk").agg(
         F.min(order_by).alias("first_id"),
         F.max(order_by).alias("last_id"),

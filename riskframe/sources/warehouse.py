@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.bands import limit_category
-from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, CLEAN_RENAMES, LIMIT
-from riskframe.sources.csv import load_csv_strict
+from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, CLEAN_RENAMES, ID, LIMIT
+from riskframe.sources.csv import load_csv_strict, union_all
 
 
 def _quote(name: str) -> str:
@@ -41,15 +41,21 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
     _publish(spark.createDataFrame([], schema), name, location)
 
 
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the table's next version; ``df`` may read the table itself."""
+    spark = df.sparkSession
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first()
+    _publish(df, table, described["data_type"].rsplit("/", 1)[0])
+    return spark.table(table)
+
+
 def load_into(spark: SparkSession, staged_uri: str, table: str, schema: T.StructType = ACCOUNT_SCHEMA) -> DataFrame:
     """Bulk-load staged header CSV into ``table`` by position, all or nothing.
 
     Any field that does not parse under the declared type, or a line with the wrong number of
     fields, fails the load's single write job, and the table stays as it was.
     """
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first()
-    _publish(load_csv_strict(spark, staged_uri, schema), table, described["data_type"].rsplit("/", 1)[0])
-    return spark.table(table)
+    return replace_table(load_csv_strict(spark, staged_uri, schema), table)
 
 
 def clean_columns(raw: DataFrame) -> list:
@@ -63,3 +69,13 @@ def build_clean_table(spark: SparkSession, raw_table: str, clean_table: str, loc
     raw = spark.table(raw_table)
     _publish(raw.select(*clean_columns(raw)), clean_table, location)
     return spark.table(clean_table)
+
+
+def merge_into_clean(records: DataFrame, clean_table: str) -> DataFrame:
+    """Replace the clean table's rows of each account in ``records`` by its record there; add new accounts.
+
+    ``records`` has one row per account, under the raw names. Merging the same records again changes nothing.
+    """
+    current = records.sparkSession.table(clean_table)
+    untouched = current.join(records.select(ID), ID, "left_anti")
+    return replace_table(union_all([untouched, records.select(*clean_columns(records))]), clean_table)

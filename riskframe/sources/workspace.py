@@ -45,3 +45,14 @@ def checkpointed(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write a table as Parquet to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps wide tables columnar and compressed, so that later
+    steps read only the columns they use.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

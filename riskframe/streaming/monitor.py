@@ -70,9 +70,10 @@ def file_statistics(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
     return lines.groupBy("file_name").agg(*_measures(threshold))
 
 
-def batch_totals(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """One row for the whole set of lines, even when there are none (sums null, counts 0)."""
-    return lines.agg(*_measures(threshold))
+def batch_totals(statistics: DataFrame) -> DataFrame:
+    """One row adding up per-file partial sums, even when there are none (bill sum null, counts 0)."""
+    counts = ["bill_values", "alert_count", "default_count", "total_count"]
+    return statistics.agg(F.sum("bill_sum").alias("bill_sum"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
 
 
 def alert_lines(lines: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
@@ -112,9 +113,12 @@ def compact_monitor(spark: SparkSession, out_dir: str, upto: int) -> None:
     done = [n for n in _compactions(spark, out_dir) if n < upto]
     after = done[-1] if done else -1
     for output, schema in OUTPUT_SCHEMAS.items():
-        batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
+        try:
+            batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
+        except AnalysisException:  # a monitor without alerts has no such folder
+            continue
         chunk = batches.where((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(upto)))
-        chunk.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/compacted/{output}/upto={upto}")
+        chunk.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/compacted/{output}/upto={upto}")
     spark.createDataFrame([(int(upto),)], COMPACTION_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{out_dir}/_compactions"
     )
@@ -123,34 +127,44 @@ def compact_monitor(spark: SparkSession, out_dir: str, upto: int) -> None:
 class MonitorBatchWriter:
     """``foreachBatch`` handler writing one batch's file statistics and alerts idempotently.
 
-    Every ``compact_every`` batches (None: never) it also compacts the outputs.
+    Without ``alerts`` the batch's lines are read once, for the statistics alone. Every ``compact_every`` batches (None: never) it also compacts the outputs.
     """
 
-    def __init__(self, out_dir: str, threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100):
+    def __init__(self, out_dir: str, threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100,
+                 alerts: bool = True):
         self.out_dir = out_dir.rstrip("/")
         self.threshold = threshold
         self.compact_every = compact_every
+        self.alerts = alerts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        spark = batch.sparkSession
+        stats_path = f"{self.out_dir}/file_stats/batch_id={batch_id}"
+        if self.alerts:
+            batch = batch.persist()
         try:
-            stats = file_statistics(batch, self.threshold)
-            stats.write.mode("overwrite").parquet(f"{self.out_dir}/file_stats/batch_id={batch_id}")
-            alerts = alert_lines(batch, self.threshold)
-            alerts.write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}")
-            totals = batch_totals(batch, self.threshold)
-            totals.write.mode("overwrite").parquet(f"{self.out_dir}/batches/batch_id={batch_id}")
+            file_statistics(batch, self.threshold).write.mode("overwrite").parquet(stats_path)
+            if self.alerts:
+                alerts = alert_lines(batch, self.threshold)
+                alerts.write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            if self.alerts:
+                batch.unpersist()
+        totals = batch_totals(spark.read.schema(FILE_STATS_SCHEMA).parquet(stats_path))
+        totals.write.mode("overwrite").parquet(f"{self.out_dir}/batches/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            compact_monitor(batch.sparkSession, self.out_dir, batch_id)
+            compact_monitor(spark, self.out_dir, batch_id)
 
 
 def start_monitor(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = None,
-                  threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100):
-    """Run the monitor over a typed feed stream; returns the ``StreamingQuery``."""
-    handler = MonitorBatchWriter(out_dir, threshold, compact_every)
-    writer = stream.writeStream.foreachBatch(handler).outputMode("append")
+                  threshold: int = ALERT_THRESHOLD, compact_every: int | None = 100, alerts: bool = True):
+    """Run the monitor over a typed feed stream; returns the ``StreamingQuery``.
+
+    Only the fields it uses are typed. ``alerts=False`` leaves out the table of alert lines.
+    """
+    handler = MonitorBatchWriter(out_dir, threshold, compact_every, alerts)
+    fields = ["file_name", "BILL_AMT1", "PAY_AMT1", LABEL, *(["ID", LIMIT] if alerts else [])]
+    writer = stream.select(*fields).writeStream.foreachBatch(handler).outputMode("append")
     return start(writer, checkpoint_dir, trigger)
 
 

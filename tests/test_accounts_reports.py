@@ -32,6 +32,7 @@ JOBS = [
     "default_rate_by_utilization",
     "repayment_status_transitions",
     "default_rate_by_pay_status",
+    "scorecard_bins",
 ]
 ORDERED = {"default_rate_by_education", "default_rate_by_limit_category", "avg_bill_by_category",
            "default_share_by_education", "pay_status_trend", "preview_rows",

@@ -1,8 +1,13 @@
 """Feed jobs against the SQL statements that define their results."""
 
+import os
+
 import pytest
 
 from riskframe.plans import feed, stated_sql
+from riskframe.schema import ACCOUNT_COLUMNS
+from riskframe.sources.csv import stage
+from riskframe.sources.tables import account_lines
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -11,12 +16,13 @@ JOBS = [
     "cast_failures",
     "feed_file_quality",
     "file_arrival_audit",
-    "batch_preprocess",
     "strict_clean_accounts",
     "union_chunk_files",
     "dashboard_refresh",
     "feed_repeated_lines",
     "feed_late_files",
+    "feed_population_drift",
+    "feed_account_history",
 ]
 
 
@@ -32,9 +38,11 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(df, odd, stated_sql(name))
 
 
-def test_preprocess_publishes_null_counts(spark, sf001, scratch):
-    import os
-
-    report = os.path.join(scratch, "nulls")
-    feed.batch_preprocess(spark, sf001, null_report_path=report)
+def test_preprocess_reads_csv_and_publishes_null_counts(spark, sf001, scratch):
+    lines = account_lines(spark, sf001).select(*ACCOUNT_COLUMNS)
+    files, report, output = (os.path.join(scratch, name) for name in ("feed", "nulls", "out"))
+    stage(lines, files)
+    result = feed.batch_preprocess(spark, files, output_path=output, null_report_path=report)
     assert_same_rows(spark.read.parquet(report), sf001, stated_sql("null_profile"))
+    assert result.count() == spark.read.parquet(output).count() > 0
+    assert result.where("credit_limit IS NULL OR total_bill_amount IS NULL").isEmpty()

@@ -27,6 +27,7 @@ SQL_JOBS = {
     "warehouse_load": wh_jobs.warehouse_load,
     "load_typed_accounts": wh_jobs.load_typed_accounts,
     "chunk_export": wh_jobs.chunk_export,
+    "warehouse_feed_merge": wh_jobs.warehouse_feed_merge,
 }
 
 

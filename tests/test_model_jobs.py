@@ -4,6 +4,7 @@ Labels and scores built in these tests are made up for the tests.
 """
 
 import math
+import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -129,8 +130,10 @@ def test_score_all_accounts(spark, sf001, scratch):
     assert scored.where("probability < 0 or probability > 1").count() == 0
 
 
-def test_default_model_train_evaluate(spark, sf001):
-    row = jobs.default_model_train_evaluate(spark, sf001).first()
+def test_default_model_train_evaluate(spark, sf001, scratch):
+    report = os.path.join(scratch, "nulls")
+    row = jobs.default_model_train_evaluate(spark, sf001, null_report_path=report).first()
+    assert_same_rows(spark.read.parquet(report), sf001, stated_sql("null_profile"))
     assert row["auc"] > 0.70
     assert row["weighted_recall"] == pytest.approx(row["accuracy"], abs=1e-12)
 

@@ -198,3 +198,16 @@ def test_monitor_compaction_keeps_results(spark, scratch):
     # Replaying the last batch after its compaction rewrites the same rows.
     monitor.compact_monitor(spark, out, 3)
     assert monitor.alert_table(spark, out).count() == 3
+
+
+def test_monitor_without_alerts_reports_the_same(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _deliver(landing, list(FILES))
+    reports = []
+    for alerts in (True, False):
+        out, ckpt = (os.path.join(scratch, f"{p}-{alerts}") for p in ("out", "ckpt"))
+        stream = read_feed_stream(spark, landing, 1)
+        monitor.start_monitor(stream, out, ckpt, compact_every=3, alerts=alerts).awaitTermination()
+        reports.append(sorted(map(tuple, monitor.monitor_report(spark, out, _arrivals(spark)).collect())))
+        assert os.path.isdir(os.path.join(out, "alerts")) == alerts
+    assert reports[0] == reports[1]
