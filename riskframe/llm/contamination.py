@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.texts import WORDS, buffer_of, map_texts, runs, stored, tokens
+from riskframe.llm.texts import WORDS, buffer_of, map_texts, runs, tokens
+from riskframe.sources.workspace import stored
 
 WINDOW = 10
 #: Most benchmark text, in characters, that is held in one broadcast set.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.rules import measure
-from riskframe.llm.texts import WORDS, lists, map_texts, stored, tokens
+from riskframe.llm.texts import WORDS, lists, map_texts, tokens
+from riskframe.sources.workspace import stored
 
 #: Most labelled documents that a model is learned from.
 SAMPLE_DOCUMENTS = 20_000

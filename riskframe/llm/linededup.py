@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.texts import CHUNKS, LINES, _range_hash, map_texts, stored, tokens
+from riskframe.llm.texts import CHUNKS, LINES, _range_hash, map_texts, tokens
+from riskframe.sources.workspace import stored
 
 MIN_WORDS = 50
 

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.texts import WORDS, buffer_of, lists, map_texts, mix, runs, stored, tokens
+from riskframe.llm.texts import WORDS, buffer_of, lists, map_texts, mix, runs, tokens
+from riskframe.sources.workspace import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.sources.workspace import fresh_path
-
 SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -173,13 +171,3 @@ def map_texts(
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list per text, of values[bounds[i]:bounds[i + 1]]."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder in the session's shared checkpoint folder and read it back.
-
-    This cuts the lineage: what the table took to compute isn't computed again if an executor goes.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
