@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning
 from riskframe.operators import model as m
+from riskframe.operators.comparison import compare_classifiers
 from riskframe.schema import ACCOUNT_COLUMNS, ID, LABEL
 from riskframe.sources.feed import typed_lines
 from riskframe.sources.csv import write_parquet
@@ -96,6 +97,16 @@ def score_all_accounts(
     return m.score_with_model(accounts, model).select(ID, "probability", "prediction")
 
 
+def default_model_comparison(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Cross-validated and held-out ROC area of three kinds of classifier, and which one is best.
+
+    The best model is saved at ``model_path``, by default a new folder beside the job's others.
+    """
+    table, best = compare_classifiers(card_accounts(spark, data_dir))
+    best.write().save(model_path or fresh_path(spark, "selected-model"))
+    return table
+
+
 def train_and_evaluate(
     typed: DataFrame, train_share: float = 0.8, seed: int = 42, max_iter: int = 10, materialize: bool = True
 ) -> DataFrame:

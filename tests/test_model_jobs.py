@@ -164,3 +164,18 @@ def test_scores_rank_defaults_and_follow_repayment_status(spark, sf001):
     late = with_label.where("PAY_0 >= 1").agg(F.avg("probability")).first()[0]
     on_time = with_label.where("PAY_0 <= 0").agg(F.avg("probability")).first()[0]
     assert late > on_time
+
+
+def test_default_model_comparison(spark, sf001, scratch):
+    from pyspark.ml import PipelineModel
+
+    path = os.path.join(scratch, "best")
+    rows = {r["model"]: r for r in jobs.default_model_comparison(spark, sf001, model_path=path).collect()}
+    assert set(rows) == {"boosted_trees", "logistic", "random_forest"}
+    assert all(r["cv_auc"] > 0.70 and r["test_auc"] > 0.65 for r in rows.values())
+    best = max(rows.values(), key=lambda r: r["cv_auc"])
+    assert [r["model"] for r in rows.values() if r["selected"]] == [best["model"]]
+    # The saved model is the selected one: it has the same area on the held-out rows.
+    _, test = m.split(m.labelled(jobs.card_accounts(spark, sf001)).where("default_payment_next_month in (0, 1)"))
+    scored = m.score_with_model(test, PipelineModel.load(path)).withColumnRenamed("default_payment_next_month", "label")
+    assert m.auc_roc(scored).first()["auc"] == pytest.approx(best["test_auc"], abs=1e-6)

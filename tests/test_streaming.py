@@ -10,8 +10,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import model
 from riskframe.schema import ACCOUNT_COLUMNS
-from riskframe.streaming import ingest, latest, monitor, totals
+from riskframe.sources.tables import card_accounts
+from riskframe.streaming import ingest, latest, monitor, scoring, totals
 from riskframe.streaming.feed import read_feed_stream
 
 HEADER = ",".join(ACCOUNT_COLUMNS)
@@ -211,3 +213,18 @@ def test_monitor_without_alerts_reports_the_same(spark, scratch):
         reports.append(sorted(map(tuple, monitor.monitor_report(spark, out, _arrivals(spark)).collect())))
         assert os.path.isdir(os.path.join(out, "alerts")) == alerts
     assert reports[0] == reports[1]
+
+
+def test_scoring_restart_adds_no_duplicates(spark, sf001, scratch):
+    landing, saved, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "model", "scored", "ckpt"))
+    model.fit(card_accounts(spark, sf001)).write().save(saved)
+    _deliver(landing, ["credit_chunk_0.csv", "credit_chunk_1.csv"])
+    for late in ([], [], ["credit_chunk_2.csv", "credit_chunk_3.csv"]):
+        _deliver(landing, late)
+        scoring.start_scoring(read_feed_stream(spark, landing, 1), saved, table, ckpt).awaitTermination()
+    rows = ingest.read_table(spark, table).collect()
+    # Lines with an untypable bill or payment, and the repeated header, have no score.
+    assert sorted((r["file_name"], r["ID"], r["label"]) for r in rows) == [
+        ("credit_chunk_0.csv", 1, 1), ("credit_chunk_0.csv", 2, 0), ("credit_chunk_3.csv", 1, 0),
+    ]
+    assert all(0 <= r["probability"] <= 1 and r["prediction"] == float(r["probability"] > 0.5) for r in rows)
