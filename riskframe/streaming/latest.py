@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from riskframe.operators.validation import first_arrivals
 from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ID
+from riskframe.streaming.batches import read_batches
 from riskframe.streaming.feed import start
 
 RECORD_COLUMNS = [*ACCOUNT_COLUMNS, "file_name", "line_no"]
@@ -89,12 +90,9 @@ def _base_version(spark: SparkSession, table_path: str) -> int | None:
 def _merge_input(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
     """The newest base (if any) and the change sets after it, up to batch ``up_to`` when given."""
     table_path = table_path.rstrip("/")
-    changes = spark.read.schema(T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(
-        f"{table_path}/changes"
-    )
+    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     version = _base_version(spark, table_path)
-    if version is not None:
-        changes = changes.where(F.col("batch_id") > F.lit(version))
+    changes = read_batches(spark, f"{table_path}/changes", schema, after=version)
     if up_to is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(up_to))
     rows = changes.select(*CHANGE_SCHEMA.names)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from riskframe.operators.ordering import with_position
 from riskframe.operators.validation import first_arrivals
 from riskframe.schema import LABEL, LIMIT
+from riskframe.streaming.batches import read_batches
 from riskframe.streaming.feed import start
 
 ALERT_THRESHOLD = 50000
@@ -98,11 +99,10 @@ def read_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
     """All rows of one monitor output: recorded compactions and the batch folders after them."""
     out_dir = out_dir.rstrip("/")
     schema = OUTPUT_SCHEMAS[output]
-    batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
     done = _compactions(spark, out_dir)
+    later = read_batches(spark, f"{out_dir}/{output}", schema, after=done[-1] if done else None)
     if not done:
-        return batches
-    later = batches.where(F.col("batch_id") > F.lit(done[-1]))
+        return later
     compacted = spark.read.schema(schema).parquet(*[f"{out_dir}/compacted/{output}/upto={n}" for n in done])
     return compacted.unionByName(later)
 
@@ -111,13 +111,13 @@ def compact_monitor(spark: SparkSession, out_dir: str, upto: int) -> None:
     """Fold the batches after the last compaction, up to batch ``upto``, into compacted folders."""
     out_dir = out_dir.rstrip("/")
     done = [n for n in _compactions(spark, out_dir) if n < upto]
-    after = done[-1] if done else -1
+    after = done[-1] if done else None
     for output, schema in OUTPUT_SCHEMAS.items():
         try:
-            batches = spark.read.schema(schema).parquet(f"{out_dir}/{output}")
+            batches = read_batches(spark, f"{out_dir}/{output}", schema, after)
         except AnalysisException:  # a monitor without alerts has no such folder
             continue
-        chunk = batches.where((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(upto)))
+        chunk = batches.where(F.col("batch_id") <= F.lit(upto))
         chunk.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/compacted/{output}/upto={upto}")
     spark.createDataFrame([(int(upto),)], COMPACTION_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{out_dir}/_compactions"

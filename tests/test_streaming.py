@@ -14,6 +14,7 @@ from riskframe.operators import model
 from riskframe.schema import ACCOUNT_COLUMNS
 from riskframe.sources.tables import card_accounts
 from riskframe.streaming import ingest, latest, monitor, scoring, totals
+from riskframe.streaming.batches import read_batches
 from riskframe.streaming.feed import read_feed_stream
 
 HEADER = ",".join(ACCOUNT_COLUMNS)
@@ -228,3 +229,13 @@ def test_scoring_restart_adds_no_duplicates(spark, sf001, scratch):
         ("credit_chunk_0.csv", 1, 1), ("credit_chunk_0.csv", 2, 0), ("credit_chunk_3.csv", 1, 0),
     ]
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == float(r["probability"] > 0.5) for r in rows)
+
+
+def test_reading_later_batches_leaves_earlier_folders_alone(spark, scratch):
+    path = os.path.join(scratch, "batches")
+    numbers = [*range(12), 19, 20, 98, 99, 100, 109, 110, 999, 1000, 12345]
+    spark.createDataFrame([(n, n) for n in numbers], "n long, batch_id long").write.partitionBy("batch_id").parquet(path)
+    for after in (0, 8, 9, 10, 18, 19, 98, 99, 100, 108, 999, 12344, 12345):
+        found = read_batches(spark, path, spark.read.parquet(path).schema, after)
+        assert sorted(r["n"] for r in found.collect()) == [n for n in numbers if n > after]
+        assert not any("batch_id=0/" in f for f in found.inputFiles())
