@@ -78,20 +78,25 @@ def start_latest(
     return start(writer, checkpoint_dir, trigger)
 
 
-def _base_version(spark: SparkSession, table_path: str) -> int | None:
-    """The newest recorded base version, or None before the first compaction."""
+def _base_version(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
+    """The newest recorded base version, below a given one if any; None if there is none yet."""
     try:
         log = spark.read.schema(BASE_LOG_SCHEMA).parquet(f"{table_path}/_bases")
     except AnalysisException:
         return None
-    return log.agg(F.max("version")).first()[0]
+    known = log if below is None else log.where(F.col("version") < F.lit(below))
+    return known.agg(F.max("version")).first()[0]
 
 
 def _merge_input(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
-    """The newest base (if any) and the change sets after it, up to batch ``up_to`` when given."""
+    """The newest base (if any) and the change sets after it.
+
+    With ``up_to``, change sets up to that batch and the newest base before it: a compaction that is
+    repeated after a restart must not read the base it replaces.
+    """
     table_path = table_path.rstrip("/")
     schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    version = _base_version(spark, table_path)
+    version = _base_version(spark, table_path, below=up_to)
     changes = read_batches(spark, f"{table_path}/changes", schema, after=version)
     if up_to is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(up_to))

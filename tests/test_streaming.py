@@ -149,6 +149,8 @@ def test_latest_accounts_compact_while_streaming(spark, scratch):
     stream = read_feed_stream(spark, landing, 1, numbered=True)
     latest.start_latest(stream, table, ckpt, compact_every=2).awaitTermination()
     assert os.path.isdir(os.path.join(table, "base", "v=1")) and os.path.isdir(os.path.join(table, "base", "v=3"))
+    # Replaying the last batch after its compaction writes the same base again.
+    latest.compact(spark, table, 3)
     got = {r["ID"]: (r["file_name"], r["PAY_AMT1"]) for r in latest.latest_table(spark, table, _arrivals(spark)).collect()}
     assert got == {1: ("credit_chunk_3.csv", 70000), 2: ("credit_chunk_0.csv", 50000),
                    3: ("credit_chunk_0.csv", 50001), 4: ("credit_chunk_1.csv", None)}
