@@ -3,13 +3,14 @@
 A repeated run is a sequence of successive lines with ``MIN_WORDS`` words or more that also stands
 earlier in the corpus. To find such runs without comparing documents:
 
-1. Every position starts a shortest piece of ``MIN_WORDS / 2`` words and a shortest run of
-   ``MIN_WORDS``. Of the pieces within a run, the one with the smallest hash is the run's fingerprint.
-   Equal runs choose the same piece wherever they stand, so a repeated run always shares one.
+1. Every line starts a shortest piece of ``MIN_WORDS / 2`` words and a shortest run of ``MIN_WORDS``,
+   and ends a shortest run. Of the pieces within a run, the one with the smallest hash is the run's
+   fingerprint. Equal runs choose the same piece wherever they stand, so a repeated run always shares one.
 2. Fingerprints are joined on their hash. Only runs around a fingerprint that occurs at several
    positions are looked at further.
-3. Such a match reaches as far both ways as its runs, line by line, equal runs seen earlier. The
-   lines of later occurrences are deleted; the first occurrence stays.
+3. Such a match reaches as far both ways as its runs, line by line, equal runs seen earlier. The runs
+   that start at its lines and the one that ends at its last line cover it whole. The lines of later
+   occurrences are deleted; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def _smallest(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
 def line_runs(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS) -> list[pa.Array]:
     """For each text, its runs: fingerprint, hash, and numbers of the first and last line.
 
+    They are the shortest run from each line and the shortest up to each line, once if they are the same.
     Lines without words are passed over but count in the numbering, which starts at 0.
     """
     lines, first, end, _ = tokens(data, offsets, LINES)
@@ -63,8 +65,14 @@ def line_runs(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS)
     last = np.repeat(bounds[1:], np.diff(bounds))
     piece_stop, run_stop = _reach(before, last, min_words // 2), _reach(before, last, min_words)
     piece = np.where(piece_stop > 0, _range_hash(lines, np.arange(len(lines)), np.maximum(piece_stop, np.arange(len(lines)))), np.uint64(2**64 - 1))
-    start = np.flatnonzero(run_stop)
-    stop = run_stop[start]
+    up_to = np.arange(1, len(lines) + 1)
+    run_start = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    other = run_start >= np.repeat(bounds[:-1], np.diff(bounds))
+    other[other] = run_stop[run_start[other]] != up_to[other]
+    start = np.concatenate([np.flatnonzero(run_stop), run_start[other]])
+    stop = np.concatenate([run_stop[run_stop > 0], up_to[other]])
+    order = np.argsort(start, kind="stable")
+    start, stop = start[order], stop[order]
     # Pieces end later the later they start: those within a run are its first ones.
     ends = np.where(piece_stop > 0, piece_stop, last + 1)
     within = np.searchsorted(ends, stop, side="right")

@@ -123,6 +123,13 @@ def test_repeated_lines(spark):
     assert len(odd) == len(ODD)
 
 
+def test_a_repeated_passage_goes_to_its_last_line(spark):
+    passage = "\n".join(" ".join(f"{c}{k}" for k in range(n)) for c, n in zip("abcd", (20, 49, 18, 2)))
+    texts = [passage, passage, f"new\n{passage}\n\nend"]
+    found = {r["doc_id"]: r["text"] for r in linededup.without_repeats(documents(spark, texts)).collect()}
+    assert found == {0: passage, 1: "", 2: "new\n\nend"}
+
+
 def test_repeated_lines_against_all_runs(spark, tables):
     docs = tables["documents"].select("doc_id", "text")
     seen, expected = {}, {}
@@ -136,7 +143,6 @@ def test_repeated_lines_against_all_runs(spark, tables):
                     first = seen.setdefault(tuple(x for _, x, _ in lines[a : b + 1]), (doc["doc_id"], lines[a][0], lines[b][0]))
                     if first[0] != doc["doc_id"] or lines[a][0] > first[2]:
                         expected.setdefault(doc["doc_id"], set()).update(range(lines[a][0], lines[b][0] + 1))
-                    break
     found = {r["id"]: set(r["lines"]) for r in linededup.repeated_lines(docs).collect()}
     assert found == expected and found
 
