@@ -3,8 +3,9 @@
 Labelled pages say how often a host's pages were good. A host with few labels tells little, so its
 rate is shrunk towards that of its registered domain, the domain's towards that of its suffix, and the
 suffix's towards the rate of all. Each level is a beta prior for the one below, with the weight that
-fits how much the rates of that level differ. A page is blocked if its host's rate of good pages is
-below the threshold with high probability.
+fits how much the rates of that level differ. A host without labels has the rate that its domain and
+suffix suggest, with their uncertainty added to its own. A page is blocked if its host's rate of good
+pages is below the threshold with high probability.
 """
 
 from __future__ import annotations
@@ -53,56 +54,71 @@ def _levels(host: Column) -> dict[str, Column]:
 
 
 def _with_weight(level: DataFrame) -> DataFrame:
-    """Add the weight of the column ``prior`` that fits how much a level's rates differ from it (by moments)."""
+    """Add the weight of the column ``prior`` that fits how much a level's rates differ from it (by moments).
+
+    A few members can't show how much others differ, so a usual share counts as one more member.
+    """
     spread = F.col("prior") * (1 - F.col("prior"))
     square = (F.col("good") - F.col("n") * F.col("prior")) ** 2
     # The expected square is n * spread * (1 + (n - 1) * share); the weight is 1 / share - 1.
     share = F.try_divide(F.sum(square - F.col("n") * spread), F.sum(F.col("n") * (F.col("n") - 1) * spread))
-    fitted = level.agg(share).first()[0]
-    fitted = 0.1 if fitted is None else min(max(fitted, 0.001), 0.5)
+    fitted, members = level.agg(share, F.count_if(F.col("n") > 1)).first()
+    fitted = 0.1 if fitted is None else (min(max(fitted, 0.001), 0.5) * members + 0.1) / (members + 1)
     return level.withColumn("weight", F.lit(1 / fitted - 1))
 
 
+def _posterior(n: Column, good: Column, weight: Column, prior: Column, doubt: Column) -> tuple[Column, Column]:
+    """Mean and variance of a rate after ``good`` of ``n`` pages; ``doubt`` is the variance of ``prior`` itself."""
+    mean = (good + weight * prior) / (n + weight)
+    passed_on = (weight / (n + weight)) ** 2 * doubt
+    return mean, (mean * (1 - mean) + (n + weight) * passed_on) / (n + weight + 1)
+
+
 def _below(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
-    """The children with their prior: the parent's posterior rate without the child's own pages."""
-    above = parents.select(on, *(F.col(c).alias(f"_{c}_") for c in ("n", "good", "prior", "weight")))
-    others = F.col("_good_") - F.col("good") + F.col("_weight_") * F.col("_prior_")
-    joined = children.join(above, on).withColumn("prior", others / (F.col("_n_") - F.col("n") + F.col("_weight_")))
-    return _with_weight(joined.drop("_n_", "_good_", "_prior_", "_weight_"))
+    """The children with their prior and its variance: the parent's posterior without the child's own pages."""
+    above = parents.select(on, *(F.col(c).alias(f"_{c}_") for c in ("n", "good", "weight", "prior", "doubt")))
+    others = F.col("_n_") - F.col("n"), F.col("_good_") - F.col("good")
+    prior, doubt = _posterior(*others, F.col("_weight_"), F.col("_prior_"), F.col("_doubt_"))
+    joined = children.join(above, on).withColumns({"prior": prior, "doubt": doubt})
+    return _with_weight(joined.drop("_n_", "_good_", "_weight_", "_prior_", "_doubt_"))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Per host: labelled and good pages, mean and standard deviation of its posterior rate of good pages.
 
-    ``outcomes`` has ``host`` and ``good`` (boolean); rows with a null good or an empty host are left out.
+    ``outcomes`` has ``host`` and ``good`` (boolean), which is null for a page without a label. Rows with
+    an empty host are left out.
     """
-    rows = outcomes.where("good is not null and host <> ''")
-    counts = rows.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("bigint")).alias("good"))
+    rows = outcomes.where("host <> ''")
+    good = F.coalesce(F.sum(F.col("good").cast("bigint")), F.lit(0))
+    counts = rows.groupBy("host").agg(F.count("good").alias("n"), good.alias("good"))
     counts = stored(counts.withColumns({k: v for k, v in _levels(F.col("host")).items() if k != "host"}), "hosts")
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    posterior = (F.col("good") + F.col("weight") * F.col("prior")) / (F.col("n") + F.col("weight"))
 
-    everywhere = counts.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0]
-    suffixes = counts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(0.5 if everywhere is None else everywhere))
+    n, good = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    everywhere = (good + 1) / (n + 2)
+    top = {"prior": F.lit(everywhere), "doubt": F.lit(everywhere * (1 - everywhere) / (n + 3))}
+    suffixes = counts.groupBy("suffix").agg(*sums).withColumns(top)
     domains = _below(counts.groupBy("suffix", "domain").agg(*sums), _with_weight(suffixes), "suffix")
     hosts = _below(counts, domains.drop("suffix"), "domain")
-    rate = hosts.select("host", "n", "good", "weight", posterior.alias("rate"))
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("weight") + 1))
-    return rate.select("host", "n", "good", "rate", deviation.alias("deviation"))
+    rate, variance = _posterior(*(F.col(c) for c in ("n", "good", "weight", "prior", "doubt")))
+    return hosts.select("host", "n", "good", rate.alias("rate"), F.sqrt(variance).alias("deviation"))
 
 
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, key: str = "page_id", url: str = "url", rules: dict[str, str] | None = None
 ) -> DataFrame:
-    """Per page: id, host, path, rule, good_rate (null for a host without labels) and verdict.
+    """Per page: id, host, path, rule, good_rate (null for an empty host) and verdict.
 
     ``outcomes`` has ``url`` and ``good`` for labelled pages. A rule decides where one fits. Otherwise a
-    page is blocked if the upper bound of its host's rate of good pages is below the threshold, and a
-    host without labels is allowed. A null url, or one without ``://``, has an empty host and path and
-    is allowed. Every row of ``pages`` gives one row.
+    page is blocked if the upper bound of its host's rate of good pages is below the threshold; for a
+    host without labels, the labels of its domain and suffix say so. A null url, or one without ``://``,
+    has an empty host and path and is allowed. Every row of ``pages`` gives one row.
     """
     rules = RULES if rules is None else rules
-    reputation = host_reputation(outcomes.select(host_of(F.col("url")).alias("host"), "good"))
+    labelled = outcomes.select(host_of(F.col("url")).alias("host"), "good")
+    unlabelled = pages.select(host_of(F.col(url)).alias("host"), F.lit(None).cast("boolean").alias("good"))
+    reputation = host_reputation(labelled.unionByName(unlabelled))
     parts = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     judged = parts.join(reputation.select("host", "rate", "deviation"), "host", "left")

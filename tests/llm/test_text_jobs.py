@@ -209,6 +209,18 @@ def test_url_rules_and_reputation(spark):
     assert reputation.judge_urls(pages, none).count() == len(urls)
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    urls = {"http://new.bad.com/": "block", "http://new.fine.com/": "allow", "http://new.com/": "allow", "http://a.new/": "allow"}
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id int, url string")
+    labels = [(f"http://h{k}.{name}.com/", name == "fine") for k in range(20) for name in ("bad", "fine") for _ in range(5)]
+    found = reputation.judge_urls(pages, spark.createDataFrame(labels, "url string, good boolean")).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == list(urls.values())
+    assert found[0]["good_rate"] < 0.1 and found[1]["good_rate"] > 0.9
+    # Three bad pages elsewhere say too little about a host of another suffix.
+    few = spark.createDataFrame([("http://bad.com/", False)] * 3, "url string, good boolean")
+    assert reputation.judge_urls(pages, few).where("page_id = 3").first()["verdict"] == "allow"
+
+
 def test_licenses(spark):
     filler = " ".join(f"word{k}" for k in range(40))
     texts = [*ODD, *(f"{filler}. {n.upper()}! {filler}" for n in licenses.NOTICES.values())]
