@@ -10,6 +10,8 @@ pages is below the threshold with high probability.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,25 @@ from riskframe.sources.workspace import stored
 
 #: A host and the start of a path, and what to do with urls there and on the host's subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Suffixes of several labels under which sites register their domains.
+SUFFIXES = frozenset(
+    f"{label}.{country}"
+    for country, labels in {
+        "ar": "com edu gob net org", "at": "ac co gv or", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+        "bo": "com edu gob org", "br": "com edu gov net org", "cn": "ac com edu gov net org", "co": "com edu gov net org",
+        "cy": "ac com gov org", "ec": "com edu gob org", "eg": "com edu gov org", "gr": "com edu gov org", "hk": "com edu gov net org",
+        "hu": "co org", "id": "ac co go or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org res",
+        "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go or", "kr": "ac co go ne or pe re", "lk": "ac com gov org",
+        "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov org", "np": "com edu gov org",
+        "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob org", "ph": "com edu gov net org",
+        "pk": "com edu gov net org", "pl": "com edu gov net org", "py": "com edu gov org", "ru": "com msk net org spb",
+        "sa": "com edu gov org", "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "com edu gov net org",
+        "tw": "com edu gov idv net org", "ua": "com edu gov kiev net org", "ug": "ac co go or",
+        "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub org", "ve": "com edu gob org",
+        "vn": "com edu gov net org", "za": "ac co gov net org web",
+    }.items()
+    for label in labels.split()
+)
 LEAST_GOOD_RATE = 0.5
 #: Standard deviations between the posterior mean and the bound that is compared.
 BOUND = 1.645
@@ -44,13 +65,15 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    """The host, its registered domain (last two labels) and its suffix (last label)."""
-    return {
-        "host": host,
-        "domain": F.substring_index(host, ".", -2),
-        "suffix": F.substring_index(host, ".", -1),
-    }
+def _levels(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
+    """The host's registered domain and its suffix: the longest of ``suffixes`` that fits, or its last label."""
+    labels = F.lit(1)
+    for count in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = F.substring_index(host, ".", -count).isin([s for s in suffixes if s.count(".") + 1 == count])
+        labels = F.when(fits, count).otherwise(labels)
+    parts = F.split(host, r"\.")
+    last = lambda n: F.array_join(F.slice(parts, -F.least(n, F.size(parts)), n), ".")
+    return {"domain": last(labels + 1), "suffix": last(labels)}
 
 
 def _with_weight(level: DataFrame) -> DataFrame:
@@ -83,42 +106,44 @@ def _below(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     return _with_weight(joined.drop("_n_", "_good_", "_weight_", "_prior_", "_doubt_"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Per host: labelled and good pages, mean and standard deviation of its posterior rate of good pages.
 
     ``outcomes`` has ``host`` and ``good`` (boolean), which is null for a page without a label. Rows with
-    an empty host are left out.
+    an empty host are left out. ``suffixes`` are those of several labels; any last label is one too.
     """
     rows = outcomes.where("host <> ''")
     good = F.coalesce(F.sum(F.col("good").cast("bigint")), F.lit(0))
     counts = rows.groupBy("host").agg(F.count("good").alias("n"), good.alias("good"))
-    counts = stored(counts.withColumns({k: v for k, v in _levels(F.col("host")).items() if k != "host"}), "hosts")
+    counts = stored(counts.withColumns(_levels(F.col("host"), suffixes)), "hosts")
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
 
     n, good = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
     everywhere = (good + 1) / (n + 2)
     top = {"prior": F.lit(everywhere), "doubt": F.lit(everywhere * (1 - everywhere) / (n + 3))}
-    suffixes = counts.groupBy("suffix").agg(*sums).withColumns(top)
-    domains = _below(counts.groupBy("suffix", "domain").agg(*sums), _with_weight(suffixes), "suffix")
+    endings = counts.groupBy("suffix").agg(*sums).withColumns(top)
+    domains = _below(counts.groupBy("suffix", "domain").agg(*sums), _with_weight(endings), "suffix")
     hosts = _below(counts, domains.drop("suffix"), "domain")
     rate, variance = _posterior(*(F.col(c) for c in ("n", "good", "weight", "prior", "doubt")))
     return hosts.select("host", "n", "good", rate.alias("rate"), F.sqrt(variance).alias("deviation"))
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, key: str = "page_id", url: str = "url", rules: dict[str, str] | None = None
+    pages: DataFrame, outcomes: DataFrame, key: str = "page_id", url: str = "url", rules: dict[str, str] | None = None,
+    suffixes: Collection[str] = SUFFIXES,
 ) -> DataFrame:
     """Per page: id, host, path, rule, good_rate (null for an empty host) and verdict.
 
     ``outcomes`` has ``url`` and ``good`` for labelled pages. A rule decides where one fits. Otherwise a
     page is blocked if the upper bound of its host's rate of good pages is below the threshold; for a
     host without labels, the labels of its domain and suffix say so. A null url, or one without ``://``,
-    has an empty host and path and is allowed. Every row of ``pages`` gives one row.
+    has an empty host and path and is allowed. Every row of ``pages`` gives one row. ``suffixes`` are
+    those of several labels under which domains are registered.
     """
     rules = RULES if rules is None else rules
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), "good")
     unlabelled = pages.select(host_of(F.col(url)).alias("host"), F.lit(None).cast("boolean").alias("good"))
-    reputation = host_reputation(labelled.unionByName(unlabelled))
+    reputation = host_reputation(labelled.unionByName(unlabelled), suffixes)
     parts = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     judged = parts.join(reputation.select("host", "rate", "deviation"), "host", "left")

@@ -221,6 +221,20 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert reputation.judge_urls(pages, few).where("page_id = 3").first()["verdict"] == "allow"
 
 
+def test_domains_under_suffixes_of_several_labels(spark):
+    hosts = {
+        "a.b.co.uk": ("b.co.uk", "co.uk"), "b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.a.com": ("a.com", "com"),
+        "net": ("net", "net"), "y.x.city.co.uk": ("x.city.co.uk", "city.co.uk"), "a.b.uk": ("b.uk", "uk"),
+    }
+    levels = reputation._levels(F.col("host"), reputation.SUFFIXES | {"city.co.uk"})
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").withColumns(levels).collect()
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in found} == hosts
+    labels = [(f"http://h{k}.{name}.co.uk/", name == "fine") for k in range(20) for name in ("bad", "fine") for _ in range(5)]
+    pages = spark.createDataFrame([(0, "http://new.bad.co.uk/"), (1, "http://new.fine.co.uk/")], "page_id int, url string")
+    judged = reputation.judge_urls(pages, spark.createDataFrame(labels, "url string, good boolean"))
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {0: "block", 1: "allow"}
+
+
 def test_licenses(spark):
     filler = " ".join(f"word{k}" for k in range(40))
     texts = [*ODD, *(f"{filler}. {n.upper()}! {filler}" for n in licenses.NOTICES.values())]
