@@ -1,16 +1,17 @@
-"""Finding license notices in documents with DataFrame functions only.
+"""Finding license notices, file headers and full license texts with DataFrame functions only.
 
-Texts are read in overlapping windows, so long that every notice lies whole in one of them. A window
-and a notice are candidates if they agree in any of many MinHash values (bands of one value); their
-number follows from the shortest notice, such that a window that holds a notice is a candidate with a
-probability of at least ``FOUND``. For candidates, the share of the notice's runs of three words that
-the window has decides.
+A template is found where a stretch of text has most of its runs of three words. Templates are grouped
+by length. For each group, texts are read in overlapping windows, so long that every template of the
+group lies whole in one of them. As a window must have the share ``CONTAINED`` of a template's runs, it
+has at least one of any choice of more runs than may be missing. The choice with the longest words, the
+template's anchors, is rare elsewhere; only windows with an anchor are compared, and none is missed.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from collections.abc import Iterable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,38 @@ NOTICES = {
     "CC0-1.0": "dedicated to the public domain under CC0 1.0",
     "all-rights-reserved": "All rights reserved",
 }
+_GRANT = "free software: you can redistribute it and/or modify it under the terms of the {} "
+_PUBLISHED = "as published by the Free Software Foundation"
+#: What the header of a source file says, from the words on that don't name the program.
+HEADERS = [
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    *(
+        (name, _GRANT.format(title) + form.format(version))
+        for name, title, version in (
+            ("GPL-2.0", "GNU General Public License", "2"),
+            ("GPL-3.0", "GNU General Public License", "3"),
+            ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+            ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+            ("AGPL-3.0", "GNU Affero General Public License", "3"),
+        )
+        for form in (
+            _PUBLISHED + ", either version {} of the License, or (at your option) any later version",
+            _PUBLISHED + ", version {} of the License",
+            "version {} " + _PUBLISHED,
+        )
+    ),
+]
 RUN_WORDS = 3
 #: Above what a notice of another version reaches.
 CONTAINED = 0.9
-FOUND = 0.999
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX name and text of whole licenses, without the advice on how to apply them that some end with."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt")]
+    return [(name, text.split("END OF TERMS AND CONDITIONS")[0]) for name, text in texts]
 
 
 def _words(text: str) -> list[str]:
@@ -46,70 +75,89 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
 
 
-def _runs(words: Column, joined) -> Column:
-    """What ``joined`` makes of every run of three successive words."""
-    count = F.size(words) - (RUN_WORDS - 1)
-    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: joined(*(F.get(words, i + k) for k in range(RUN_WORDS))))
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _spelled(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
+def runs_of(text: Column) -> Column:
+    """A hash of every run of three successive words."""
 
+    def hashed(words: Column) -> Column:
+        count = F.size(words) - (RUN_WORDS - 1)
+        starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(RUN_WORDS))))
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    return _with(words_of(text), hashed)
 
 
-def _signature(runs: Column, size: int) -> Column:
-    """For each of ``size`` hash functions, its number and the smallest hash of the runs."""
-    numbers = F.sequence(F.lit(1), F.lit(size))
-    return F.transform(
-        numbers, lambda k: F.struct(k.alias("band"), F.array_min(F.transform(runs, lambda run: F.xxhash64(run, k))).alias("value"))
-    )
+def _anchors(runs: set[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """One run more than may be missing, those with the most letters."""
+    missing = len(runs) - next(k for k in range(len(runs) + 1) if k / len(runs) >= CONTAINED)
+    return sorted(runs, key=lambda run: (-sum(map(len, run)), run))[: missing + 1]
+
+
+def _templates(notices: Iterable[tuple[str, str]]) -> list[tuple[int, int, str, list[str], list[str], list[list[str]]]]:
+    """Per notice: group, words, license, runs, anchors, and marks, its runs that each similar one of another license lacks."""
+    known = []
+    for name, text in notices:
+        words = _words(text)
+        if len(words) < RUN_WORDS:
+            raise ValueError(f"notices must have {RUN_WORDS} words or more")
+        known.append((name, len(words), {tuple(words[k : k + RUN_WORDS]) for k in range(len(words) - RUN_WORDS + 1)}))
+    spelled = lambda runs: [" ".join(run) for run in sorted(runs)]
+    return [
+        (
+            size.bit_length(), size, name, spelled(runs), spelled(_anchors(runs)),
+            [spelled(runs - other) for also, _, other in known if also != name and len(runs) > len(runs - other) * 2 > 0],
+        )
+        for name, size, runs in known
+    ]
 
 
 def scan_licenses(
     docs: DataFrame, key: str = "doc_id", text: str = "text", notices: dict[str, str] | None = None
 ) -> DataFrame:
-    """``doc_id``, ``license``, ``containment`` and ``word``: each notice found in each document.
+    """``doc_id``, ``license``, ``containment`` and ``word``: each license found in each document.
 
-    ``word`` is the number, from 0, of the first word of the first window with the notice. Case and
-    punctuation don't matter. Notices must have three words or more. A null or empty text has none; rows
-    that repeat an id count as one document.
+    ``notices`` has a text for each license; by default, short notices, file headers and full texts are
+    looked for. ``word`` is the number, from 0, of the first word of the first window with the license.
+    Case and punctuation don't matter. Notices must have three words or more. A null or empty text has
+    none; rows that repeat an id count as one document.
     """
-    notices = NOTICES if notices is None else notices
-    spark = docs.sparkSession
-    longest = max(len(_words(n)) for n in notices.values())
-    window, step = 2 * longest, longest + 1
-    shortest = min(len(_words(n)) for n in notices.values()) - RUN_WORDS + 1
-    if shortest < 1:
-        raise ValueError(f"notices must have {RUN_WORDS} words or more")
-    bands = math.ceil(math.log(1 - FOUND) / math.log(1 - shortest / (window - RUN_WORDS + 2)))
-
-    known = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    known = known.select("license", _with(words_of(F.col("notice")), lambda w: _runs(w, _spelled)).alias("notice_runs"))
-    templates = known.select("license", "notice_runs", F.explode(_signature(F.col("notice_runs"), bands)).alias("s"))
-
-    # A text without any run of any notice can't agree with one in a smallest hash: it needs no windows.
-    parts = [_words(n) for n in notices.values()]
-    runs = sorted({tuple(p[k : k + RUN_WORDS]) for p in parts for k in range(len(p) - RUN_WORDS + 1)})
-    any_run = F.array(*(F.xxhash64(*map(F.lit, run)) for run in runs))
-    likely = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(
-        _with(words_of(F.col(text)), lambda w: F.arrays_overlap(_runs(w, F.xxhash64), any_run))
+    templates = _templates([*NOTICES.items(), *HEADERS, *full_texts()] if notices is None else notices.items())
+    hashed = lambda runs: F.transform(runs, lambda run: _with(F.split(run, " "), lambda w: F.xxhash64(*(F.get(w, k) for k in range(RUN_WORDS)))))
+    schema = "`group` int, size int, license string, notice_runs array<string>, anchors array<string>, marks array<array<string>>"
+    known = docs.sparkSession.createDataFrame(templates, schema).select(
+        "group", "license", hashed(F.col("notice_runs")).alias("notice_runs"), hashed(F.col("anchors")).alias("anchors"),
+        F.transform("marks", hashed).alias("marks"),
     )
-
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(step))
-        return F.transform(starts, lambda i: F.struct(i.alias("word"), _runs(F.slice(words, i + 1, window), _spelled).alias("runs")))
-
-    spelled_runs = F.array(*(F.lit(" ".join(run)) for run in runs))
-    cut = likely.select("doc_id", F.explode(_with(words_of(F.col("text")), windows)).alias("w")).select("doc_id", "w.*")
-    cut = cut.where(F.arrays_overlap("runs", spelled_runs))
-    signed = cut.select("doc_id", "word", "runs", F.explode(_signature(F.col("runs"), bands)).alias("s"))
-    # The templates are as many as the notices given, times the bands.
-    met = signed.join(F.broadcast(templates), "s").drop("s")
-    share = F.size(F.array_intersect("notice_runs", "runs")) / F.size(F.array_distinct("notice_runs"))
-    found = met.withColumn("containment", share).where(F.col("containment") >= CONTAINED)
+    # As many rows as there are templates.
+    anchors: dict[int, set[int]] = {}
+    for row in known.select("group", "anchors").collect():
+        anchors.setdefault(row["group"], set()).update(row["anchors"])
+
+    def one_of(values: set[int]) -> Column:
+        return F.split(F.lit(" ".join(map(str, sorted(values)))), " ").cast("array<bigint>")
+
+    def windows(group: int) -> Column:
+        """Those with an anchor of the group. They leave room for some words more than a template has, such as numbers of clauses."""
+        longest = max(size for g, size, *_ in templates if g == group)
+        longest += longest // 8
+        starts = F.sequence(F.lit(0), F.size("runs") - 1, F.lit(longest + 1))
+        cut = F.transform(
+            starts, lambda i: F.struct(F.lit(group).alias("group"), i.alias("word"), F.slice("runs", i + 1, 2 * longest - RUN_WORDS + 1).alias("runs"))
+        )
+        found = F.filter(cut, lambda w: F.arrays_overlap(w["runs"], one_of(anchors[group])))
+        return F.when(F.arrays_overlap("runs", one_of(anchors[group])), found)
+
+    likely = docs.select(F.col(key).alias("doc_id"), runs_of(F.col(text)).alias("runs"))
+    likely = likely.where(F.arrays_overlap("runs", one_of(set().union(*anchors.values()))))
+    by_group = F.filter(F.array(*map(windows, sorted(anchors))), lambda found: found.isNotNull())
+    cut = likely.select("doc_id", F.explode(F.flatten(by_group)).alias("w")).select("doc_id", "w.*")
+    met = cut.join(F.broadcast(known), "group").where(F.arrays_overlap("runs", "anchors"))
+    share = F.size(F.array_intersect("notice_runs", "runs")) / F.size("notice_runs")
+    # Similar licenses share most runs: most of those that tell them apart must be there too.
+    own = F.forall("marks", lambda mark: F.size(F.array_intersect(mark, F.col("runs"))) * 2 > F.size(mark))
+    found = met.withColumn("containment", share).where((F.col("containment") >= CONTAINED) & own)
     return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))

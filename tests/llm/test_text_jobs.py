@@ -244,6 +244,20 @@ def test_licenses(spark):
     assert dict(found) == {len(ODD) + k: {name} for k, name in enumerate(licenses.NOTICES)}
 
 
+def test_license_headers_and_full_texts(spark):
+    filler = " ".join(f"word{k}" for k in range(700))
+    known = [*licenses.HEADERS, *licenses.full_texts()]
+    gpl = """This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version."""
+    texts = [*(f"{filler}. {text} {filler}" for _, text in known), gpl, known[-1][1][:300]]
+    found = collections.defaultdict(set)
+    for row in licenses.scan_licenses(documents(spark, texts)).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert dict(found) == {**{k: {name} for k, (name, _) in enumerate(known)}, len(known): {"GPL-2.0"}}
+
+
 def test_quality_of_labelled_documents(spark, tables):
     docs, labels = tables["documents"], tables["labels"]
     found = quality.judge_quality(docs, labels).join(labels.withColumnRenamed("quality", "label"), "doc_id")
