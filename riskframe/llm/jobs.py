@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import archives, contamination, language, licenses, linededup, mixing, neardup, quality, reputation, rules
+from riskframe.llm import (
+    archives, contamination, infill, language, licenses, linededup, mixing, neardup, quality, reputation, rules,
+)
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import fresh_path
 
@@ -76,3 +78,11 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the labelled documents that aren't held out."""
     return language.language_report(read_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form as fill-in-the-middle text, with digests of that text and of the restored one."""
+    made = infill.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    hashed = made.withColumn("output_sha256", F.sha2("output", 256))
+    columns = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    return infill.restore(hashed).select(*columns, F.sha2("text", 256).alias("restored_sha256"))
