@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import (
     archives, contamination, infill, language, licenses, linededup, mixing, neardup, quality, reputation, rules,
+    scoring,
 )
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import fresh_path
@@ -86,3 +87,12 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = made.withColumn("output_sha256", F.sha2("output", 256))
     columns = ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
     return infill.restore(hashed).select(*columns, F.sha2("text", 256).alias("restored_sha256"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a self-attention model.
+
+    One document in seven, by its number, is held out from learning.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scoring.score_texts(read_table(spark, data_dir, "documents"), held_out)
