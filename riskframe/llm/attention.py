@@ -19,7 +19,7 @@ CONTEXT, SCORED = 16, 16
 WIDTH, HIDDEN = 16, 64
 FREQUENT, GROUPS = 128, (256, 1024)
 _FUTURE = np.where(np.arange(CONTEXT + SCORED) > np.arange(SCORED)[:, None] + CONTEXT, np.float32(-1e9), np.float32(0))
-_BATCH = 64
+_TRAINED, _READ = 64, 192  # windows at a time
 
 Parameters = dict[str, np.ndarray]
 
@@ -113,7 +113,8 @@ def _exponentials(hidden: np.ndarray, table: np.ndarray, choice: np.ndarray) ->
 def _forward(model: Parameters, words: Vocabulary, before: np.ndarray, wanted: np.ndarray):
     """Log probability of each wanted id (0 where there is none), and what the gradient needs."""
     row = words.row[before]
-    query, key, value = model["query"][row[:, CONTEXT:]], model["key"][row], model["value"][row]
+    asked = row[:, CONTEXT:]
+    query, key, value = (model[name].take(r, axis=0) for name, r in (("query", asked), ("key", row), ("value", row)))
     weight = query @ key.transpose(0, 2, 1)
     weight += model["distance"] + _FUTURE
     np.minimum(weight, 60, out=weight)
@@ -121,14 +122,14 @@ def _forward(model: Parameters, words: Vocabulary, before: np.ndarray, wanted: n
     weight /= weight.sum(axis=-1, keepdims=True)
     read = (weight @ value).reshape(-1, WIDTH)
     hidden = read @ model["mixed"]
-    hidden += model["last"][row[:, CONTEXT:].ravel()]
+    hidden += model["last"].take(asked.ravel(), axis=0)
     np.maximum(hidden, 0, out=hidden)
 
     wanted = wanted.ravel()
     there = np.flatnonzero(wanted >= 0)
     out, steps = np.zeros(len(wanted), dtype=np.float32), []
     for name, choice, rows in _steps(words, wanted, there):
-        odds, total, found = _exponentials(hidden[rows], model[name], choice)
+        odds, total, found = _exponentials(hidden if len(rows) == len(hidden) else hidden.take(rows, axis=0), model[name], choice)
         out[rows] += found
         steps.append((name, choice, rows, odds, total))
     out[there] += words.share[wanted[there]]
@@ -182,9 +183,9 @@ def _gradient(model: Parameters, kept) -> Parameters:
 def log_probabilities(model: Parameters, words: Vocabulary, before: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Sum of the natural log probabilities of each window's wanted ids."""
     total = np.zeros(len(before))
-    for k in range(0, len(before), _BATCH):
-        found, _ = _forward(model, words, before[k : k + _BATCH], wanted[k : k + _BATCH])
-        total[k : k + _BATCH] = found.reshape(-1, SCORED).sum(axis=1, dtype=np.float64)
+    for k in range(0, len(before), _READ):
+        found, _ = _forward(model, words, before[k : k + _READ], wanted[k : k + _READ])
+        total[k : k + _READ] = found.reshape(-1, SCORED).sum(axis=1, dtype=np.float64)
     return total
 
 
@@ -193,8 +194,8 @@ def train(model: Parameters, words: Vocabulary, before: np.ndarray, wanted: np.n
     model = {name: x.copy() for name, x in model.items()}
     mean, square = ({name: np.zeros_like(x) for name, x in model.items()} for _ in range(2))
     order = np.random.default_rng(seed).permutation(len(before))
-    for step, k in enumerate(range(0, len(order), _BATCH), 1):
-        rows = order[k : k + _BATCH]
+    for step, k in enumerate(range(0, len(order), _TRAINED), 1):
+        rows = order[k : k + _TRAINED]
         slope = _gradient(model, _forward(model, words, before[rows], wanted[rows])[1])
         size = np.float32(rate * min(1, step / 30) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
         for name, x in slope.items():
