@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskframe.functions.casting import typed_fields
+from riskframe.operators.ordering import with_position
 from riskframe.operators.validation import first_arrivals
 from riskframe.schema import ACCOUNT_COLUMNS, ID
 
@@ -55,3 +56,25 @@ def account_versions(typed: DataFrame) -> DataFrame:
         F.col("first_arrived_at").alias("valid_from"),
         F.lead("first_arrived_at").over(in_order).alias("valid_to"),
     )
+
+
+def records_before(events: DataFrame, typed: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Each event with its account's record as it stood just before, or nulls.
+
+    ``events`` are lines of ``typed`` (see ``typed_deliveries``). The record is the account's last line of an earlier
+    instant: of the latest one, the greatest file name and highest line number. ``fields`` names the
+    columns to take and what to call them.
+
+    Only accounts with events are looked at. Their lines are reduced to one record for each instant, which
+    are numbered in order of account and time over all tasks; an event needs the one numbered before its
+    own. So an account with very many versions is spread over tasks like any other.
+    """
+    record = F.struct(*(F.col(c).alias(name) for c, name in fields.items()))
+    last = F.max_by(record, F.struct("file_name", "line_no")).alias("record")
+    asked = typed.join(events.select(ID).distinct(), ID, "left_semi")
+    instants = asked.groupBy(ID, "first_arrived_at").agg(last)
+    numbered = with_position(instants, [ID, "first_arrived_at"], "place")
+    before = numbered.select((F.col("place") + 1).alias("place"), F.col(ID).alias("_id"), F.col("record").alias("_record"))
+    known = numbered.select("place", ID, "first_arrived_at").join(before, "place")
+    known = known.where(F.col(ID) == F.col("_id")).select(ID, "first_arrived_at", "_record")
+    return events.join(known, [ID, "first_arrived_at"], "left").select(*events.columns, *(F.col("_record")[n].alias(n) for n in fields.values()))

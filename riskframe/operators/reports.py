@@ -317,3 +317,27 @@ def status_transitions(df: DataFrame, label: str = LABEL) -> DataFrame:
         .groupBy("from_status", "to_status", label)
         .agg(F.count(F.lit(1)).alias("transition_count"))
     )
+
+
+CUBE_COLUMNS = ["EDUCATION", "MARRIAGE", "SEX", "credit_limit_category"]
+
+
+def default_rate_cube(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Default rates for every combination of education, marriage, sex and limit band, with all subtotals.
+
+    ``totalled`` has a bit for each column that a row adds up over (8, 4, 2 and 1, in that order), which
+    tells a total from a group whose value is null. Records are counted once, per full combination; only
+    those few counts are added up for the 16 sets of columns.
+    """
+    finest = df.groupBy(*CUBE_COLUMNS[:3], limit_category(LIMIT).alias(CUBE_COLUMNS[3])).agg(
+        F.count(F.lit(1)).alias("total_clients"), F.sum(F.col(label).cast("bigint")).alias("default_count")
+    )
+    return (
+        finest.cube(*CUBE_COLUMNS)
+        .agg(
+            F.grouping_id().cast("int").alias("totalled"),
+            F.sum("total_clients").alias("total_clients"),
+            F.sum("default_count").alias("default_count"),
+        )
+        .withColumn("default_rate", percent_two_places("default_count", "total_clients"))
+    )

@@ -165,3 +165,8 @@ def default_rate_by_bill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and bad accounts, weight of evidence and information value per attribute and decile bin."""
     return scorecard.scorecard_bins(card_accounts(spark, data_dir))
+
+
+def default_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rates by education, marriage, sex and limit band, with all subtotals and the grand total."""
+    return reports.default_rate_cube(card_accounts(spark, data_dir))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions.casting import typed_fields
 from riskframe.operators import cleaning, deliveries, preprocess, reports, scorecard, validation
-from riskframe.schema import ACCOUNT_COLUMNS, STATUS_COLUMNS
+from riskframe.schema import ACCOUNT_COLUMNS, ID, STATUS_COLUMNS
 from riskframe.sources.csv import read_csv_text, write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
 from riskframe.sources.tables import account_lines, card_accounts, file_arrivals
 from riskframe.sources.workspace import fresh_path, stored
+from riskframe.streaming.monitor import ALERT_THRESHOLD
 
 
 def cast_fields_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +125,22 @@ def feed_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each attribute of the landed feed has moved from the warehouse accounts."""
     return scorecard.population_drift(card_accounts(spark, data_dir), typed_lines(account_lines(spark, data_dir), keep=[]))
+
+
+#: What a record before a payment is asked for.
+RECORD_FIELDS = {
+    "file_name": "record_file",
+    "line_no": "record_line",
+    "LIMIT_BAL": "record_limit",
+    "BILL_AMT1": "record_bill",
+    "PAY_0": "record_status",
+}
+
+
+def records_as_of(spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Each high payment in the delivered feed, with the account's record as it stood just before."""
+    delivered = deliveries.delivered_lines(account_lines(spark, data_dir), file_arrivals(spark, data_dir))
+    typed = delivered.select(*deliveries.DELIVERY_ORDER, *typed_fields([ID, "PAY_AMT1", "LIMIT_BAL", "BILL_AMT1", "PAY_0"]))
+    typed = stored(typed.where(F.col(ID).isNotNull()), "typed-deliveries")
+    payments = typed.where(F.col("PAY_AMT1") > threshold).select("file_name", "line_no", ID, "PAY_AMT1", "first_arrived_at")
+    return deliveries.records_before(payments, typed, RECORD_FIELDS).withColumnRenamed("first_arrived_at", "arrived_at")

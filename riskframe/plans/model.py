@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import cleaning
 from riskframe.operators import model as m
+from riskframe.operators.calibration import calibrate, score_counts
 from riskframe.operators.comparison import compare_classifiers
 from riskframe.schema import ACCOUNT_COLUMNS, ID, LABEL
 from riskframe.sources.feed import typed_lines
@@ -136,3 +137,21 @@ def default_model_train_evaluate(spark: SparkSession, data_dir: str, null_report
     for row in spark.read.parquet(report).orderBy("position").collect():
         log.info("null count after typing: %s=%d", row["column_name"], row["null_count"])
     return train_and_evaluate(typed, materialize=False)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = 42) -> DataFrame:
+    """For each score the model gives held-out accounts, the default rate it stands for.
+
+    The classifier and its calibration are saved in ``model_path``, by default a new folder beside the
+    job's others, as ``classifier`` and ``calibration``.
+    """
+    usable = m.labelled(card_accounts(spark, data_dir)).where(F.col(LABEL).isin(0, 1))
+    train, test = m.split(usable, seed=seed)
+    model = m.fit(train)
+    scored = m.score_with_model(test, model).withColumnRenamed(LABEL, "label")
+    rates, calibration = calibrate(score_counts(scored))
+    path = model_path or fresh_path(spark, "calibrated-model")
+    model.write().save(f"{path}/classifier")
+    if calibration:
+        calibration.write().save(f"{path}/calibration")
+    return rates

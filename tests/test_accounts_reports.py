@@ -33,6 +33,7 @@ JOBS = [
     "repayment_status_transitions",
     "default_rate_by_pay_status",
     "scorecard_bins",
+    "default_rate_cube",
 ]
 ORDERED = {"default_rate_by_education", "default_rate_by_limit_category", "avg_bill_by_category",
            "default_share_by_education", "pay_status_trend", "preview_rows",

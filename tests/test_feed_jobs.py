@@ -23,6 +23,7 @@ JOBS = [
     "feed_late_files",
     "feed_population_drift",
     "feed_account_history",
+    "records_as_of",
 ]
 
 
