@@ -2,9 +2,19 @@
 
 A template is found where a stretch of text has most of its runs of three words. Templates are grouped
 by length. For each group, texts are read in overlapping windows, so long that every template of the
-group lies whole in one of them. As a window must have the share ``CONTAINED`` of a template's runs, it
-has at least one of any choice of more runs than may be missing. The choice with the longest words, the
-template's anchors, is rare elsewhere; only windows with an anchor are compared, and none is missed.
+group lies whole in one of them.
+
+A window's templates are looked up by MinHash: for each of ``BANDS`` hash functions, the smallest hash of
+the window's runs and that of the template's are equal with the probability of their Jaccard similarity.
+A window is up to 2.3 times as long as the longest template of its group, and that one less than twice as
+long as the shortest. So a window with the share ``CONTAINED`` of a template's runs has a similarity of
+0.18 to it at least, and the chance that all 64 bands miss is 0.82 ** 64, 3 in a million. What a band
+finds is then compared run by run.
+
+Most texts have no license and needn't be read in windows. As a window must have the share ``CONTAINED``
+of a template's runs, it has at least one of any choice of more runs than may be missing. The choice with
+the longest words, the template's anchors, is rare elsewhere; texts and windows without any are left out,
+which misses none.
 """
 
 from __future__ import annotations
@@ -57,6 +67,8 @@ HEADERS = [
 RUN_WORDS = 3
 #: Above what a notice of another version reaches.
 CONTAINED = 0.9
+#: Hash functions, each a band of its own.
+BANDS = 64
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -91,6 +103,12 @@ def runs_of(text: Column) -> Column:
     return _with(words_of(text), hashed)
 
 
+def bands_of(runs: Column) -> Column:
+    """For each hash function, its smallest value over the runs, hashed with the number of the function."""
+    smallest = lambda k: F.array_min(F.transform(runs, lambda run: F.xxhash64(run, k)))
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda k: F.xxhash64(k, smallest(k)))
+
+
 def _anchors(runs: set[tuple[str, ...]]) -> list[tuple[str, ...]]:
     """One run more than may be missing, those with the most letters."""
     missing = len(runs) - next(k for k in range(len(runs) + 1) if k / len(runs) >= CONTAINED)
@@ -132,6 +150,7 @@ def scan_licenses(
         "group", "license", hashed(F.col("notice_runs")).alias("notice_runs"), hashed(F.col("anchors")).alias("anchors"),
         F.transform("marks", hashed).alias("marks"),
     )
+    known = known.withColumn("notice_bands", bands_of(F.col("notice_runs")))
     # As many rows as there are templates.
     anchors: dict[int, set[int]] = {}
     for row in known.select("group", "anchors").collect():
@@ -140,22 +159,20 @@ def scan_licenses(
     def one_of(values: set[int]) -> Column:
         return F.split(F.lit(" ".join(map(str, sorted(values)))), " ").cast("array<bigint>")
 
-    def windows(group: int) -> Column:
-        """Those with an anchor of the group. They leave room for some words more than a template has, such as numbers of clauses."""
+    def group_row(group: int) -> Column:
+        """Windows leave room for some words more than a template has, such as numbers of clauses."""
         longest = max(size for g, size, *_ in templates if g == group)
-        longest += longest // 8
-        starts = F.sequence(F.lit(0), F.size("runs") - 1, F.lit(longest + 1))
-        cut = F.transform(
-            starts, lambda i: F.struct(F.lit(group).alias("group"), i.alias("word"), F.slice("runs", i + 1, 2 * longest - RUN_WORDS + 1).alias("runs"))
-        )
-        found = F.filter(cut, lambda w: F.arrays_overlap(w["runs"], one_of(anchors[group])))
-        return F.when(F.arrays_overlap("runs", one_of(anchors[group])), found)
+        return F.struct(F.lit(group).alias("group"), F.lit(longest + longest // 8).alias("longest"), one_of(anchors[group]).alias("group_anchors"))
 
     likely = docs.select(F.col(key).alias("doc_id"), runs_of(F.col(text)).alias("runs"))
     likely = likely.where(F.arrays_overlap("runs", one_of(set().union(*anchors.values()))))
-    by_group = F.filter(F.array(*map(windows, sorted(anchors))), lambda found: found.isNotNull())
-    cut = likely.select("doc_id", F.explode(F.flatten(by_group)).alias("w")).select("doc_id", "w.*")
-    met = cut.join(F.broadcast(known), "group").where(F.arrays_overlap("runs", "anchors"))
+    by_group = likely.select("doc_id", "runs", F.inline(F.array(*map(group_row, sorted(anchors))))).where(F.arrays_overlap("runs", "group_anchors"))
+    starts = F.sequence(F.lit(0), F.size("runs") - 1, F.col("longest") + 1)
+    length = 2 * F.col("longest") - (RUN_WORDS - 1)
+    cut = F.transform(starts, lambda i: F.struct(i.alias("word"), F.slice("runs", i + 1, length).alias("runs")))
+    windows = by_group.select("doc_id", "group", "group_anchors", F.inline(cut)).where(F.arrays_overlap("runs", "group_anchors"))
+    banded = windows.select("doc_id", "group", "word", "runs", bands_of(F.col("runs")).alias("bands"))
+    met = banded.join(F.broadcast(known), "group").where(F.arrays_overlap("bands", "notice_bands"))
     share = F.size(F.array_intersect("notice_runs", "runs")) / F.size("notice_runs")
     # Similar licenses share most runs: most of those that tell them apart must be there too.
     own = F.forall("marks", lambda mark: F.size(F.array_intersect(mark, F.col("runs"))) * 2 > F.size(mark))

@@ -4,8 +4,10 @@ import base64
 import collections
 import hashlib
 import os
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,6 +260,39 @@ def test_license_headers_and_full_texts(spark):
     assert dict(found) == {**{k: {name} for k, (name, _) in enumerate(known)}, len(known): {"GPL-2.0"}}
 
 
+def licenses_without_index(text, templates):
+    """Licenses of which some window has most runs of words, from comparing every window with every template."""
+    words = re.findall("[a-z0-9]+", (text or "").lower())
+    runs = [" ".join(words[k : k + 3]) for k in range(len(words) - 2)]
+    longest = collections.defaultdict(int)
+    for group, size, *_ in templates:
+        longest[group] = max(longest[group], size + size // 8)
+    found = set()
+    for group, _, name, own, _, marks in templates:
+        for k in range(0, len(runs), longest[group] + 1):
+            window = set(runs[k : k + 2 * longest[group] - 2])
+            share = len(window & set(own)) / len(set(own))
+            if share >= licenses.CONTAINED and all(len(window & set(m)) * 2 > len(m) for m in marks):
+                found.add(name)
+    return found
+
+
+def test_licenses_against_comparing_all_windows(spark, tables):
+    pick = random.Random(2)
+    known = [*licenses.NOTICES.items(), *licenses.HEADERS, *licenses.full_texts()]
+    changed = []
+    for _, text in known * 3:  # with some words replaced, about as many as may be
+        words = text.split()
+        for k in pick.sample(range(len(words)), len(words) // 40):
+            words[k] = "other"
+        changed.append(" ".join(["before"] * pick.randrange(50) + words + ["after"] * pick.randrange(50)))
+    docs = tables["documents"].select("doc_id", "text").union(documents(spark, changed, range(-len(changed), 0)).select("doc_id", "text"))
+    templates = licenses._templates(known)
+    expected = {(r["doc_id"], name) for r in docs.collect() for name in licenses_without_index(r["text"], templates)}
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect()}
+    assert found == expected and len({k for k, _ in found if k < 0}) > len(changed) / 2
+
+
 def test_quality_of_labelled_documents(spark, tables):
     docs, labels = tables["documents"], tables["labels"]
     found = quality.judge_quality(docs, labels).join(labels.withColumnRenamed("quality", "label"), "doc_id")
@@ -276,6 +311,39 @@ def test_mixing_meets_its_targets(spark, tables):
     assert mixing.mix_documents(documents(spark, ODD), tables["labels"]).count() == len(ODD)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_rates_against_a_plain_solver(spark, seed):
+    """Corpora with hardly any good text, where most rates are 0 or large."""
+    draw = np.random.default_rng(seed)
+    posteriors = draw.dirichlet([0.05, 0.4, 0.4], 400)
+    words = draw.integers(1, 500, 400)
+    targets = np.array([0.9, 0.09, 0.01])
+    rows = [(int(n), [float(x) for x in p]) for n, p in zip(words, posteriors)]
+    members = spark.createDataFrame(rows, "n_words bigint, posteriors array<double>")
+    errors = []
+    for steps in (1, 3, 60):
+        moves, shares = mixing.fit_rates(members, targets, steps)
+        tokens = (words * mixing._rates(posteriors, moves)) @ posteriors
+        assert shares == pytest.approx(tokens / tokens.sum())
+        errors.append(np.square(tokens - targets * words.sum()).sum())
+    assert errors == sorted(errors, reverse=True)
+    # Plain projected gradient on all rates at once, with a step that is surely short enough.
+    part = posteriors * words[:, None]
+    rate, step = np.ones(400), 1 / np.linalg.norm(part, 2) ** 2
+    for _ in range(20_000):
+        rate = np.maximum(rate - step * part @ (part.T @ rate - targets * words.sum()), 0)
+    best = np.square(part.T @ rate - targets * words.sum()).sum()
+    assert np.sqrt(errors[-1]) <= np.sqrt(best) + 3e-3 * words.sum()
+
+
+def test_targets_out_of_reach(spark, tables):
+    docs = documents(spark, ["the same text"] * 5)
+    found = mixing.mix_documents(docs, tables["labels"].where("false"))
+    assert found.where("rate > 0").count() == 5
+    with pytest.raises(mixing.TargetsOutOfReach, match="closest shares"):
+        mixing.mix_documents(docs, tables["labels"].where("false"), most_missed=0.01)
+
+
 def test_empty_tables(spark, tables):
     none, labels, bench = documents(spark, []), tables["labels"], tables["benchmark"]
     found = [
