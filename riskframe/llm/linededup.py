@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.texts import CHUNKS, LINES, _range_hash, map_texts, tokens
@@ -116,8 +116,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     gone = repeated_lines(docs, key, text).select(F.col("id").alias("_id_"), F.col("lines").alias("_lines_"))
     columns = [c for c in docs.columns if c.lower() != "removed_lines"]
     marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(gone, F.col(f"`{key}`") == F.col("_id_"), "left")
-    left = F.filter(F.split(f"`{text}`", "\n"), lambda _, i: ~F.array_contains("_lines_", i))
-    kept = F.when(F.col("_lines_").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(left, "\n"))
+
+    def without(lines: Column) -> Column:
+        """The text of the lines that aren't removed; the set difference takes a time in proportion to the lines."""
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines_")
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    # The array of one element makes Spark split a text once and not for every line.
+    left = F.transform(F.array(F.split(f"`{text}`", "\n")), without)[0]
+    kept = F.when(F.col("_lines_").isNull(), F.col(f"`{text}`")).otherwise(left)
     return marked.select(
         *(kept.alias(c) if c == text else F.col(f"`{c}`") for c in columns),
         F.coalesce(F.size("_lines_"), F.lit(0)).alias("removed_lines"),

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -132,6 +133,15 @@ def test_a_repeated_passage_goes_to_its_last_line(spark):
     assert found == {0: passage, 1: "", 2: "new\n\nend"}
 
 
+def test_repeated_lines_of_a_very_long_text(spark):
+    lines = [f"line {k} of a text that somebody sent twice" for k in range(300_000)]
+    again = lines[:1000] + ["a line of its own"] + lines[1000:]
+    started = time.monotonic()
+    found = linededup.without_repeats(documents(spark, ["\n".join(lines), "\n".join(again)])).orderBy("doc_id").collect()
+    assert found[0]["text"] == "\n".join(lines) and found[1]["text"] == "a line of its own"
+    assert time.monotonic() - started < 90
+
+
 def test_repeated_lines_against_all_runs(spark, tables):
     docs = tables["documents"].select("doc_id", "text")
     seen, expected = {}, {}
