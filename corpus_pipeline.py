@@ -25,10 +25,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars``, where the documents have it, is that of the text that is left.
     """
-    left = linededup.without_repeats(docs)
-    left = left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).drop("removed_lines")
-    changed = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return left.withColumns(changed).select(*docs.columns)
+    # Other columns go under numbers, so that none has the name of one that the step adds.
+    names = [c if c in ("doc_id", "text") else f"_{k}" for k, c in enumerate(docs.columns)]
+    left = linededup.without_repeats(docs.toDF(*names))
+    left = left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*names).toDF(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.bands import limit_category as limit_band
 from riskframe.functions.bands import limit_category_cut as limit_interval
 from riskframe.functions.rowwise import row_mean
-from riskframe.operators import cleaning, reports, scorecard
+from riskframe.operators import cleaning, outlook, patterns, reports, scorecard
 from riskframe.schema import ID, LIMIT, STATUS_COLUMNS
 from riskframe.sources.tables import card_accounts
 
@@ -170,3 +170,13 @@ def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by education, marriage, sex and limit band, with all subtotals and the grand total."""
     return reports.default_rate_cube(card_accounts(spark, data_dir))
+
+
+def repayment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected share of accounts in each repayment status, and in default, for the next 12 months."""
+    return outlook.repayment_outlook(card_accounts(spark, data_dir))
+
+
+def default_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of attributes that go with default at least twice as often as in the whole portfolio."""
+    return patterns.default_patterns(card_accounts(spark, data_dir))

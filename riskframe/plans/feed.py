@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.casting import typed_fields
-from riskframe.operators import cleaning, deliveries, preprocess, reports, scorecard, validation
+from riskframe.operators import cleaning, deliveries, preprocess, reports, scorecard, sketches, validation
 from riskframe.schema import ACCOUNT_COLUMNS, ID, STATUS_COLUMNS
 from riskframe.sources.csv import read_csv_text, write_parquet
 from riskframe.sources.feed import DASHBOARD_GLOB, chunk_lines, file_name_matches, glob_regex, typed_lines
@@ -144,3 +144,15 @@ def records_as_of(spark: SparkSession, data_dir: str, threshold: int = ALERT_THR
     typed = stored(typed.where(F.col(ID).isNotNull()), "typed-deliveries")
     payments = typed.where(F.col("PAY_AMT1") > threshold).select("file_name", "line_no", ID, "PAY_AMT1", "first_arrived_at")
     return deliveries.records_before(payments, typed, RECORD_FIELDS).withColumnRenamed("first_arrived_at", "arrived_at")
+
+
+def feed_sketches(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Accounts and bill quantiles of all files up to each day, from one stored summary a file.
+
+    With ``summary_path``, files that have a summary there aren't read again.
+    """
+    lines, log = account_lines(spark, data_dir), file_arrivals(spark, data_dir)
+    path = summary_path or fresh_path(spark, "file-summaries")
+    spark.createDataFrame([], sketches.SUMMARY_SCHEMA).write.mode("append").parquet(path)
+    sketches.add_summaries(lines, path, sketches.read_summaries(spark, path))
+    return sketches.totals_by_day(sketches.read_summaries(spark, path), validation.first_arrivals(log))
