@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import cleaning
+from riskframe.operators import bootstrap, cleaning
 from riskframe.operators import model as m
 from riskframe.operators.calibration import calibrate, score_counts
 from riskframe.operators.comparison import compare_classifiers
@@ -155,3 +155,8 @@ def score_calibration(spark: SparkSession, data_dir: str, model_path: str | None
     if calibration:
         calibration.write().save(f"{path}/calibration")
     return rates
+
+
+def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of the fixed score with its 95% confidence interval over resampled accounts."""
+    return bootstrap.auc_interval(_fixed_scores(spark, data_dir), ID, "z")
