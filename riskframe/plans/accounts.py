@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.bands import limit_category as limit_band
 from riskframe.functions.bands import limit_category_cut as limit_interval
 from riskframe.functions.rowwise import row_mean
-from riskframe.operators import cleaning, outlook, patterns, reports, scorecard
+from riskframe.operators import cleaning, outlook, patterns, reports, scorecard, similarity
 from riskframe.schema import ID, LIMIT, STATUS_COLUMNS
 from riskframe.sources.tables import card_accounts
 
@@ -180,3 +180,8 @@ def repayment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of attributes that go with default at least twice as often as in the whole portfolio."""
     return patterns.default_patterns(card_accounts(spark, data_dir))
+
+
+def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with nearly the same bills and payments as one under another number, a sign of double booking."""
+    return similarity.similar_accounts(card_accounts(spark, data_dir))
