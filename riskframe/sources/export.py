@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.operators.ordering import with_position
-
-# File-system calls under way at the same time while chunk files get their names.
-RENAMES_AT_ONCE = 32
-
-
-def _hadoop_fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from riskframe.sources.workspace import stored
 
 
 def chunk_assignments(df: DataFrame, order_by: str = "ID", rows: int = 1000) -> DataFrame:
@@ -44,37 +39,33 @@ def export_chunks(
     Rows go to chunks by position in ``order_by`` order; every chunk but the last is full. Nulls
     are empty fields. An earlier export at ``path`` is replaced. Returns one row per chunk:
     ``chunk, first_id, last_id, row_count``.
+
+    The task that holds a chunk writes its file and gives it its name when it is complete, so a task that is
+    run again replaces the file of the lost one. ``path`` is a folder that all executors reach, as a path or a URI
+    that Arrow's file systems can open (``file``, ``hdfs``, ``s3``, ``gs``, ``abfs``).
     """
-    columns = df.columns
-    assigned = chunk_assignments(df, order_by, rows)
-    # One task per chunk (chunks are small and equal-sized), rows in position order within it.
-    (
-        assigned.repartition("chunk")
-        .sortWithinPartitions("chunk", "_position")
-        .select("chunk", *columns)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", "")
-        .partitionBy("chunk")
-        .csv(path)
-    )
     spark = df.sparkSession
-    jvm, root, fs = _hadoop_fs(spark, path)
+    # Spark's overwrite mode clears the folder; a partitioned table without rows leaves no file in it.
+    spark.createDataFrame([], "line string, chunk int").write.mode("overwrite").partitionBy("chunk").text(path)
 
-    def give_final_name(part) -> None:
-        folder = part.getParent()
-        chunk = folder.getName().split("=", 1)[1]
-        if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(root, f"{prefix}{chunk}.csv")):
-            raise RuntimeError(f"the file of chunk {chunk} could not be renamed")
-        fs.delete(folder, True)
+    names = F.struct(*(F.lit(c).alias(f"_{k}") for k, c in enumerate(df.columns)))
+    header = spark.range(1).select(F.to_csv(names)).first()[0]
+    line = F.to_csv(F.struct(*(F.col(f"`{c}`") for c in df.columns)), {"nullValue": ""})
+    key = F.col(order_by)
+    lines = chunk_assignments(df, order_by, rows).select("chunk", "_position", key.alias("id"), line.alias("line"))
 
-    parts = [status.getPath() for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "chunk=*/*.csv"))]
-    if len({part.getParent().getName() for part in parts}) != len(parts):
-        raise RuntimeError("a chunk was written as more than one file")
-    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(give_final_name, parts))
-    return assigned.groupBy("chunk").agg(
-        F.min(order_by).alias("first_id"),
-        F.max(order_by).alias("last_id"),
-        F.count(F.lit(1)).cast("int").alias("row_count"),
-    )
+    def write_chunk(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("_position")
+        files, folder = fs.FileSystem.from_uri(path)
+        name = f"{prefix}{chunk['chunk'][0]}.csv"
+        unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished, compression=None) as out:
+            out.write("\n".join([header, *chunk["line"].to_pylist(), ""]).encode())
+        files.move(unfinished, f"{folder}/{name}")
+        ends = chunk.take([0, len(chunk) - 1])["id"]
+        return pa.table({"chunk": chunk["chunk"][:1], "first_id": ends[:1], "last_id": ends[1:], "row_count": pa.array([len(chunk)], pa.int32())})
+
+    kind = df.schema[order_by].dataType
+    types = {"chunk": T.IntegerType(), "first_id": kind, "last_id": kind, "row_count": T.IntegerType()}
+    summary = T.StructType([T.StructField(name, of) for name, of in types.items()])
+    return stored(lines.groupBy("chunk").applyInArrow(write_chunk, summary), "chunks-written")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskframe.operators import deliveries, scorecard
 from riskframe.plans.warehouse import load_warehouse
 from riskframe.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
-from riskframe.sources.warehouse import merge_into_clean
+from riskframe.sources.warehouse import (
+    build_clean_table, create_namespace, create_table, merge_into_clean, replace_table,
+)
 
 
 def _accounts(spark, limits):
@@ -62,3 +64,32 @@ def test_one_value_is_one_bin_and_one_class_has_no_weight(spark):
     rows = scorecard.scorecard_bins(table, ["LIMIT_BAL", "AGE"]).collect()
     got = {(r["column_name"], r["bin"], r["good_count"], r["bad_count"], r["woe"], r["information_value"]) for r in rows}
     assert got == {("LIMIT_BAL", 1, 30, 0, None, None), ("AGE", 0, 30, 0, None, None)}
+
+
+def test_a_merge_leaves_other_account_ranges_alone(spark, scratch):
+    def accounts(numbers, limit):
+        return _accounts(spark, [(n, limit) for n in numbers])
+
+    def folders():
+        files = spark.table("ranges_test.clean").select("account_range", F.input_file_name().alias("file")).distinct().collect()
+        found = {}
+        for row in files:
+            found.setdefault(row["account_range"], set()).add(row["file"])
+        return found
+
+    create_namespace(spark, "ranges_test", f"{scratch}/db")
+    create_table(spark, "ranges_test.raw", ACCOUNT_SCHEMA, f"{scratch}/raw")
+    replace_table(accounts(range(100), 1), "ranges_test.raw")
+    build_clean_table(spark, "ranges_test.raw", "ranges_test.clean", f"{scratch}/clean", rows_per_range=25)
+    before = folders()
+    assert sorted(before) == [0, 1, 2, 3]
+    # One account of the second range changes; a new one lies beyond the last.
+    merged = merge_into_clean(accounts([30, 500], 2), "ranges_test.clean")
+    assert _limits(merged) == sorted([(n, 2 if n == 30 else 1) for n in range(100)] + [(500, 2)])
+    after = folders()
+    assert after[0] == before[0] and after[2] == before[2]
+    assert not after[1] & before[1] and not after[3] & before[3]
+    # A table without rows has no range yet.
+    replace_table(accounts([], 1), "ranges_test.raw")
+    build_clean_table(spark, "ranges_test.raw", "ranges_test.clean", f"{scratch}/clean")
+    assert _limits(merge_into_clean(accounts([7], 3), "ranges_test.clean")) == [(7, 3)]

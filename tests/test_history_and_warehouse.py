@@ -105,6 +105,7 @@ def test_export_chunks_files_and_round_trip(spark, scratch):
     rows = [tuple([i // 3] + [i] * 23 + [None]) for i in range(2500)]
     df = spark.createDataFrame(rows, ACCOUNT_SCHEMA).repartition(4)
     out = os.path.join(scratch, "chunks")
+    export_chunks(df.union(df), out)  # a longer earlier export, which is replaced
     summary = sorted(export_chunks(df, out).collect())
     assert [(r["chunk"], r["row_count"]) for r in summary] == [(0, 1000), (1, 1000), (2, 500)]
     names = sorted(os.listdir(out))
