@@ -35,22 +35,26 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def _shown_documents(pages: DataFrame) -> DataFrame:
+    """``url`` and ``doc_id`` of each page: it shows the document whose number is the last in its path."""
+    number = F.regexp_extract(reputation.path_of(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    return pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id")).where("doc_id is not null")
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality by its text and its source."""
-    return quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    """Each document's quality by its text and by the host and path of the page that shows it, or its source."""
+    docs, labels, pages = (read_table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    return quality.judge_quality(docs, labels, _shown_documents(pages))
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by url rules and its host's reputation.
 
-    A page shows the document whose number is the last in its path, so the document's labels are the
-    page's outcome.
+    The labels of the document that a page shows are the page's outcome.
     """
     pages, labels = read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels")
-    number = F.regexp_extract(reputation.path_of(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    shown = pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id"))
-    return reputation.judge_urls(pages, shown.join(labels, "doc_id").select("url", good.alias("good")))
+    return reputation.judge_urls(pages, _shown_documents(pages).join(labels, "doc_id").select("url", good.alias("good")))
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def server_of(host: Column) -> Column:
+    """The host without user name and port, which pages of one server may or may not have."""
+    return F.regexp_extract(host, r"(?s)^(?:.*@)?(\[[^\]]*\]|[^:]*)", 1)
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule that fits, or null."""
     found = F.lit(None).cast("string")
@@ -66,13 +71,17 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _levels(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
-    """The host's registered domain and its suffix: the longest of ``suffixes`` that fits, or its last label."""
+    """The host's registered domain and its suffix: the longest of ``suffixes`` that fits, or its last label.
+
+    An IP address isn't part of a domain, so it stands for both.
+    """
     labels = F.lit(1)
     for count in sorted({s.count(".") + 1 for s in suffixes}):
         fits = F.substring_index(host, ".", -count).isin([s for s in suffixes if s.count(".") + 1 == count])
         labels = F.when(fits, count).otherwise(labels)
     parts = F.split(host, r"\.")
-    last = lambda n: F.array_join(F.slice(parts, -F.least(n, F.size(parts)), n), ".")
+    address = host.rlike(r"^\[|^\d+\.\d+\.\d+\.\d+$")
+    last = lambda n: F.when(address, host).otherwise(F.array_join(F.slice(parts, -F.least(n, F.size(parts)), n), "."))
     return {"domain": last(labels + 1), "suffix": last(labels)}
 
 
@@ -138,15 +147,16 @@ def judge_urls(
     page is blocked if the upper bound of its host's rate of good pages is below the threshold; for a
     host without labels, the labels of its domain and suffix say so. A null url, or one without ``://``,
     has an empty host and path and is allowed. Every row of ``pages`` gives one row. ``suffixes`` are
-    those of several labels under which domains are registered.
+    those of several labels under which domains are registered. Pages on all ports of a host share its reputation.
     """
     rules = RULES if rules is None else rules
-    labelled = outcomes.select(host_of(F.col("url")).alias("host"), "good")
-    unlabelled = pages.select(host_of(F.col(url)).alias("host"), F.lit(None).cast("boolean").alias("good"))
+    labelled = outcomes.select(server_of(host_of(F.col("url"))).alias("host"), "good")
+    unlabelled = pages.select(server_of(host_of(F.col(url))).alias("host"), F.lit(None).cast("boolean").alias("good"))
     reputation = host_reputation(labelled.unionByName(unlabelled), suffixes)
     parts = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = parts.join(reputation.select("host", "rate", "deviation"), "host", "left")
+    known = reputation.select(F.col("host").alias("_server_"), "rate", "deviation")
+    judged = parts.join(known, server_of(F.col("host")) == F.col("_server_"), "left")
     bad = F.coalesce(F.col("rate") + BOUND * F.col("deviation") < LEAST_GOOD_RATE, F.lit(False))
     verdict = F.when(bad, "block").otherwise("allow")
     for action in ("allow", "block"):

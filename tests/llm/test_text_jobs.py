@@ -233,6 +233,17 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert reputation.judge_urls(pages, few).where("page_id = 3").first()["verdict"] == "allow"
 
 
+def test_ports_and_addresses(spark):
+    labels = [("http://bad.com/", False)] * 30 + [("http://fine.com/", True)] * 60 + [("http://10.0.0.7/", False)] * 30
+    urls = {"http://bad.com:8080/": "block", "http://me@bad.com/": "block", "http://192.168.0.7/": "allow", "http://10.0.0.7:81/": "block", "http://[::1]:80/": "allow"}
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id int, url string")
+    found = reputation.judge_urls(pages, spark.createDataFrame(labels, "url string, good boolean")).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == list(urls.values()) and found[0]["host"] == "bad.com:8080"
+    levels = reputation._levels(F.col("host"), reputation.SUFFIXES)
+    row = spark.createDataFrame([("192.168.0.7",)], "host string").withColumns(levels).first()
+    assert row["domain"] == row["suffix"] == "192.168.0.7"
+
+
 def test_domains_under_suffixes_of_several_labels(spark):
     hosts = {
         "a.b.co.uk": ("b.co.uk", "co.uk"), "b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.a.com": ("a.com", "com"),
@@ -305,11 +316,46 @@ def test_licenses_against_comparing_all_windows(spark, tables):
 
 def test_quality_of_labelled_documents(spark, tables):
     docs, labels = tables["documents"], tables["labels"]
-    found = quality.judge_quality(docs, labels).join(labels.withColumnRenamed("quality", "label"), "doc_id")
+    addresses = ["http://a.org:80/en/1", "http://a.org/en/2", "http://a.org/fr/1", "no address", None]
+    urls = spark.createDataFrame([(k, u) for k, u in enumerate(addresses)] + [(0, "http://b.org/")], "doc_id bigint, url string")
+    found = quality.judge_quality(docs, labels, urls).join(labels.withColumnRenamed("quality", "label"), "doc_id")
     good = (F.col("label") == 1) & (F.col("toxic") == 0)
     assert found.agg(F.avg((F.col("kept") == good).cast("int"))).first()[0] > 0.93
     nothing = labels.where("false")
-    assert quality.judge_quality(documents(spark, ODD), nothing).count() == len(ODD)
+    assert quality.judge_quality(documents(spark, ODD), nothing, urls).count() == len(ODD)
+
+
+def test_place_priors_by_hand(spark):
+    pick = random.Random(3)
+    rows = [(k, f"h{k % 4}", pick.choice(["", "en", None]), round(pick.random() ** (1 + k % 4), 3)) for k in range(60)]
+    rows += [(60, "alone", "en", 0.01), (61, None, None, 0.5), (62, None, None, 0.75)]
+
+    def weight(members):
+        above = sum((good - n * prior) ** 2 - n * prior * (1 - prior) for n, good, prior in members)
+        below = sum(n * (n - 1) * prior * (1 - prior) for n, _, prior in members)
+        return 1 / min(max(above / below, 0.001), 0.5) - 1
+
+    def total(test):
+        chosen = [p for k, site, section, p in rows if test(k, site, section)]
+        return len(chosen), sum(chosen)
+
+    overall = sum(r[3] for r in rows) / len(rows)
+    site_weight = weight([(*total(lambda k, a, b: a == site), overall) for site in {r[1] for r in rows}])
+
+    def section_prior(site, section):
+        n, good = total(lambda k, a, b: a == site and b != section)
+        return (good + site_weight * overall) / (n + site_weight)
+
+    places = {r[1:3] for r in rows}
+    section_weight = weight([(*total(lambda k, *at: at == place), section_prior(*place)) for place in map(tuple, places)])
+    found, share = quality.with_place_prior(spark.createDataFrame(rows, "doc_id int, site string, section string, p double"))
+    priors = {r["doc_id"]: r["prior"] for r in found.collect()}
+    assert share == pytest.approx(overall) and len(priors) == len(rows)
+    for k, site, section, _ in rows:
+        n, good = total(lambda other, *at: other != k and at == (site, section))
+        assert priors[k] == pytest.approx((good + section_weight * section_prior(site, section)) / (n + section_weight))
+    # A document that is alone on its host says nothing about the host.
+    assert priors[60] == pytest.approx(overall)
 
 
 def test_mixing_meets_its_targets(spark, tables):
@@ -359,7 +405,7 @@ def test_empty_tables(spark, tables):
     found = [
         neardup.near_duplicates(none), linededup.without_repeats(none), contamination.contamination_report(none, bench),
         rules.policy_verdicts(none), language.language_report(none), licenses.scan_licenses(none),
-        quality.judge_quality(none, labels), mixing.mix_documents(none, labels),
+        quality.judge_quality(none, labels, none.selectExpr("doc_id", "text as url")), mixing.mix_documents(none, labels),
         contamination.contamination_report(none, bench.where("false")),
     ]
     assert [df.count() for df in found] == [0] * len(found)
