@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.bands import limit_category as limit_band
 from riskframe.functions.bands import limit_category_cut as limit_interval
 from riskframe.functions.rowwise import row_mean
-from riskframe.operators import cleaning, outlook, patterns, reports, scorecard, similarity
+from riskframe.operators import cleaning, losses, outlook, patterns, reports, scorecard, similarity
 from riskframe.schema import ID, LIMIT, STATUS_COLUMNS
 from riskframe.sources.tables import card_accounts
 
@@ -185,3 +185,8 @@ def default_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with nearly the same bills and payments as one under another number, a sign of double booking."""
     return similarity.similar_accounts(card_accounts(spark, data_dir))
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the portfolio could lose to defaults next month: on average, and in one month of 20, 100 and 1,000."""
+    return losses.loss_distribution(card_accounts(spark, data_dir))
