@@ -75,7 +75,7 @@ def start_latest(
     """Upsert a numbered feed stream into the latest-record table; returns the ``StreamingQuery``."""
     handler = LatestBatchWriter(table_path, compact_every)
     writer = stream.writeStream.foreachBatch(handler).outputMode("append")
-    return start(writer, checkpoint_dir, trigger)
+    return start(stream.sparkSession, writer, checkpoint_dir, trigger)
 
 
 def _base_version(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:

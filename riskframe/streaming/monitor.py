@@ -165,7 +165,7 @@ def start_monitor(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger:
     handler = MonitorBatchWriter(out_dir, threshold, compact_every, alerts)
     fields = ["file_name", "BILL_AMT1", "PAY_AMT1", LABEL, *(["ID", LIMIT] if alerts else [])]
     writer = stream.select(*fields).writeStream.foreachBatch(handler).outputMode("append")
-    return start(writer, checkpoint_dir, trigger)
+    return start(stream.sparkSession, writer, checkpoint_dir, trigger)
 
 
 def merged_file_statistics(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -21,4 +21,5 @@ def start_scoring(stream: DataFrame, model_path: str, table_path: str, checkpoin
     """
     scored = score_with_model(stream, PipelineModel.load(model_path))
     rows = scored.select("file_name", ID, F.col(LABEL).alias("label"), "probability", "prediction")
-    return start(rows.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint_dir, trigger)
+    writer = rows.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    return start(stream.sparkSession, writer, checkpoint_dir, trigger)

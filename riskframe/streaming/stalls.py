@@ -35,7 +35,8 @@ def start_sessions(
         )
         .select(*COLUMNS)
     )
-    return start(sessions.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint_dir, trigger)
+    writer = sessions.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    return start(deliveries.sparkSession, writer, checkpoint_dir, trigger)
 
 
 def stall_report(spark: SparkSession, table_path: str, checkpoint_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ class FileTotalsWriter:
 def start_file_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = None):
     """Run the stateful per-file totals; returns the ``StreamingQuery``."""
     writer = file_totals_stream(stream).writeStream.outputMode("update").foreachBatch(FileTotalsWriter(out_dir))
-    return start(writer, checkpoint_dir, trigger)
+    return start(stream.sparkSession, writer, checkpoint_dir, trigger)
 
 
 def current_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:

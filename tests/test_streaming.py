@@ -166,7 +166,9 @@ def test_running_totals_continue_from_state_after_restart(spark, scratch):
     os.remove(os.path.join(ckpt, "commits", commits[-1]))
     os.remove(os.path.join(ckpt, "commits", f".{commits[-1]}.crc"))
     totals.start_file_totals(read_feed_stream(spark, landing, 1), out, ckpt).awaitTermination()
-    assert os.path.isdir(os.path.join(ckpt, "state"))
+    # One state store for each core, though the session shuffles into more partitions.
+    stores = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
     running = {r["file_name"]: r for r in totals.running_report(spark, out, _arrivals(spark)).collect()}
     assert [running[n]["batch_seq"] for n in FILES] == [1, 2, 3, 4]
     assert [running[n]["cum_total_count"] for n in FILES] == [3, 5, 5, 7]
