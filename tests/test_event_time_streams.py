@@ -74,6 +74,9 @@ def test_alerts_survive_restarts_and_are_forgotten(spark, scratch):
     found = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert found == [(1, at(0), "f0", 2, 3, 1, 0), (1, at(169), "f169", 9, 8, 1, -2), (5, at(400), "f400", 2, 2, 1, 0)]
     assert state_rows(spark, checkpoint) == 1
+    # Every partition's state is committed in each batch, so there is one for each core, not one for each shuffle partition.
+    stores = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_record_before_an_event_of_an_account_with_very_many_records(spark):
