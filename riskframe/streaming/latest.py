@@ -4,9 +4,9 @@ Files apply in order of first arrival (ties by name) and lines within a file by
 delivery log may learn of a file after its lines were streamed, so arrival order isn't applied while
 streaming. Each micro-batch keeps the last line per account number and file and writes it to
 ``<table>/changes/batch_id=<n>`` (overwritten on replay). Every ``compact_every`` batches the writer
-merges the newest base snapshot with the later change sets into ``<table>/base/v=<n>`` and then records
-``n`` in ``<table>/_bases``. Readers join the delivery log as it stands then and keep the record of the
-latest file per account number; lines of a file without a log entry wait for it. Because every merge
+merges the change sets since the last base into a further one, ``<table>/base/v=<n>``, and then records
+``n`` in ``<table>/_bases``. Readers take all bases and the later change sets, join the delivery log as it
+stands then and keep the record of the latest file per account number; lines of a file without a log entry wait for it. Because every merge
 takes a maximum, applying a batch twice or out of order changes nothing.
 """
 
@@ -78,49 +78,47 @@ def start_latest(
     return start(stream.sparkSession, writer, checkpoint_dir, trigger)
 
 
-def _base_version(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
-    """The newest recorded base version, below a given one if any; None if there is none yet."""
+def _bases(spark: SparkSession, table_path: str) -> list[int]:
+    """The versions of the recorded bases, oldest first."""
     try:
         log = spark.read.schema(BASE_LOG_SCHEMA).parquet(f"{table_path}/_bases")
     except AnalysisException:
-        return None
-    known = log if below is None else log.where(F.col("version") < F.lit(below))
-    return known.agg(F.max("version")).first()[0]
+        return []
+    return sorted({r["version"] for r in log.collect()})
 
 
-def _merge_input(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
-    """The newest base (if any) and the change sets after it.
+def _changes(spark: SparkSession, table_path: str, after: int | None) -> DataFrame:
+    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return read_batches(spark, f"{table_path}/changes", schema, after)
 
-    With ``up_to``, change sets up to that batch and the newest base before it: a compaction that is
-    repeated after a restart must not read the base it replaces.
-    """
+
+def _records(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of all bases and of the change sets after the newest."""
     table_path = table_path.rstrip("/")
-    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    version = _base_version(spark, table_path, below=up_to)
-    changes = read_batches(spark, f"{table_path}/changes", schema, after=version)
-    if up_to is not None:
-        changes = changes.where(F.col("batch_id") <= F.lit(up_to))
-    rows = changes.select(*CHANGE_SCHEMA.names)
-    if version is not None:
-        base = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table_path}/base/v={version}")
-        rows = base.select(*CHANGE_SCHEMA.names).unionByName(rows)
-    return rows
+    done = _bases(spark, table_path)
+    rows = _changes(spark, table_path, done[-1] if done else None).select(*CHANGE_SCHEMA.names)
+    if not done:
+        return rows
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*[f"{table_path}/base/v={n}" for n in done]).unionByName(rows)
 
 
 def latest_table(spark: SparkSession, table_path: str, arrivals: DataFrame) -> DataFrame:
     """The latest record per account number, by the delivery log as it stands now."""
-    delivered = _merge_input(spark, table_path).join(first_arrivals(arrivals), "file_name")
+    delivered = _records(spark, table_path).join(first_arrivals(arrivals), "file_name")
     return _last(delivered, [ID], F.struct("first_arrived_at", "file_name", "line_no"))
 
 
 def compact(spark: SparkSession, table_path: str, version: int) -> DataFrame:
-    """Merge the newest base with the change sets up to batch ``version`` into base ``version``.
+    """Merge the change sets after the base before, up to batch ``version``, into base ``version``.
 
-    The base is written in full before its version is recorded, so readers never see it half
-    written; rewriting the same version (after a replayed batch) gives the same rows.
+    Earlier bases stay as they are, so each line is merged once however long the feed runs. The base is
+    written in full before its version is recorded, so readers never see it half written; rewriting the
+    same version (after a replayed batch) gives the same rows.
     """
     table_path = table_path.rstrip("/")
-    merged = last_per_file(_merge_input(spark, table_path, up_to=version))
+    done = [n for n in _bases(spark, table_path) if n < version]
+    changes = _changes(spark, table_path, done[-1] if done else None).where(F.col("batch_id") <= F.lit(version))
+    merged = last_per_file(changes)
     merged.write.mode("overwrite").parquet(f"{table_path}/base/v={version}")
     record = spark.createDataFrame([(int(version),)], BASE_LOG_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{table_path}/_bases")

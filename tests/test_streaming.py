@@ -149,6 +149,9 @@ def test_latest_accounts_compact_while_streaming(spark, scratch):
     stream = read_feed_stream(spark, landing, 1, numbered=True)
     latest.start_latest(stream, table, ckpt, compact_every=2).awaitTermination()
     assert os.path.isdir(os.path.join(table, "base", "v=1")) and os.path.isdir(os.path.join(table, "base", "v=3"))
+    # A base holds the batches since the one before; here accounts 1 to 3 with account 4, then account 1 again.
+    bases = [spark.read.parquet(os.path.join(table, "base", f"v={n}")) for n in (1, 3)]
+    assert [sorted(r["ID"] for r in base.collect()) for base in bases] == [[1, 2, 3, 4], [1]]
     # Replaying the last batch after its compaction writes the same base again.
     latest.compact(spark, table, 3)
     got = {r["ID"]: (r["file_name"], r["PAY_AMT1"]) for r in latest.latest_table(spark, table, _arrivals(spark)).collect()}
