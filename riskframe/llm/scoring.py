@@ -3,8 +3,9 @@
 Everything is learned from the documents that aren't held out:
 
 1. All their words and subword ids are counted. The ids' counts order the model's vocabulary.
-2. Windows of a share of them train the model (``attention``). In each round, tasks train copies of it on
-   their own windows, and the copies' mean is the next round's model.
+2. Their windows train the model (``attention``). In each round, tasks train copies of it on their own
+   windows, and the copies' mean is the next round's model. The first rounds read some of the texts, so that
+   the copies begin alike; the last round reads all of them.
 3. Every text is scored. Counts of the most frequent words, whose number has a bound, are at hand in the
    tasks. A text's rarer words are joined with the counts; none of them is frequent enough to be a hot key.
 """
@@ -32,8 +33,8 @@ TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words counted at least 1 / FREQUENT_WORDS of all tokens are held in every task, so no more than this many.
 FREQUENT_WORDS = 1 << 21
-#: The model learns from this share of the training tokens, or from LEAST_TOKENS of them if that is more.
-TRAINING_SHARE, LEAST_TOKENS = 1 / 128, 2_000_000
+#: All rounds but the last read this share of the training tokens, or LEAST_TOKENS of them if that is more.
+FIRST_SHARE, LEAST_TOKENS = 1 / 128, 2_000_000
 TOKENS_PER_LEARNER = 500_000
 RATES = (0.01, 0.007, 0.004, 0.0015)
 
@@ -141,8 +142,11 @@ def _shaped(values: np.ndarray, like: attention.Parameters) -> attention.Paramet
     return {name: part.reshape(like[name].shape) for name, part in zip(sorted(like), np.split(values, ends[:-1]))}
 
 
-def train_model(texts: DataFrame, subwords, words: attention.Vocabulary, total: int) -> attention.Parameters:
-    """The self-attention model after some rounds over the windows of the given texts, of ``total`` ids."""
+def train_model(texts: DataFrame, first: Column | None, subwords, words: attention.Vocabulary, total: int) -> attention.Parameters:
+    """The self-attention model after some rounds over the windows of the given texts.
+
+    ``first`` tells which texts the rounds before the last read, with about ``total`` ids; None: all of them.
+    """
     spark = texts.sparkSession
     model = attention.new_parameters(words)
     ids = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.astype(np.int32).ravel()), x.shape[1]).cast(pa.list_(pa.int32()))
@@ -155,28 +159,46 @@ def train_model(texts: DataFrame, subwords, words: attention.Vocabulary, total:
                 before, wanted, _ = attention.windows(flat, bounds, words.end)
                 yield pa.RecordBatch.from_arrays([ids(before), ids(wanted)], names=["before", "wanted"])
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The windows in parts of a bounded size, so that a task may read any number of them."""
+        held, size = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append([batch.column(k).flatten().to_numpy().astype(np.int64) for k in range(2)])
+                size += len(held[-1][1])
+            if size >= 2 * TOKENS_PER_LEARNER:
+                yield tuple(np.concatenate(x) for x in zip(*held))
+                held, size = [], 0
+        if held:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+
     learners = max(1, -(-total // TOKENS_PER_LEARNER))
-    windows = checkpointed(texts.mapInArrow(cut, "before array<int>, wanted array<int>").repartition(learners))
+    begun = texts if first is None else texts.where(first)
+    windows = checkpointed(begun.select("text").mapInArrow(cut, "before array<int>, wanted array<int>").repartition(learners))
 
     for number, rate in enumerate(RATES):
         current = spark.sparkContext.broadcast((model, words))
+        everything = first is not None and number == len(RATES) - 1
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [[b.column(k).flatten().to_numpy().astype(np.int64) for k in range(2)] for b in batches if b.num_rows]
-            if not parts:
+            copy, read = current.value[0], 0
+            for before, wanted in parts(cut(batches) if everything else batches):
+                before, wanted = before.reshape(-1, attention.CONTEXT + attention.SCORED), wanted.reshape(-1, attention.SCORED)
+                copy = attention.train(copy, current.value[1], before, wanted, rate, number)
+                read += len(before)
+            if not read:
                 return
-            before, wanted = (np.concatenate(x) for x in zip(*parts))
-            before, wanted = before.reshape(-1, attention.CONTEXT + attention.SCORED), wanted.reshape(-1, attention.SCORED)
-            values = _flat(attention.train(*current.value, before, wanted, rate, number)).astype(np.float64) * len(before)
+            values = _flat(copy).astype(np.float64) * read
             blocks = np.append(np.arange(0, len(values), _BLOCK), len(values))
-            columns = [pa.array(np.arange(len(blocks) - 1)), pa.array(np.full(len(blocks) - 1, len(before))), lists(values, blocks)]
+            columns = [pa.array(np.arange(len(blocks) - 1)), pa.array(np.full(len(blocks) - 1, read)), lists(values, blocks)]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "weight", "values"])
 
         def mean(rows: pd.DataFrame) -> pd.DataFrame:
             found = np.sum(rows["values"].to_list(), axis=0) / rows["weight"].sum()
             return pd.DataFrame({"block": rows["block"][:1], "values": [found]})
 
-        learned = windows.mapInArrow(learn, "block long, weight long, values array<double>")
+        source = texts.select("text") if everything else windows
+        learned = source.mapInArrow(learn, "block long, weight long, values array<double>")
         blocks = learned.groupBy("block").applyInPandas(mean, "block long, values array<double>").collect()
         if blocks:
             values = np.concatenate([row["values"] for row in sorted(blocks)])
@@ -217,9 +239,9 @@ def score_texts(
     id_counts[subwords.end] = texts
     words = attention.vocabulary(id_counts, subwords.end)
     all_ids = int(id_counts.sum())
-    part = min(1.0, max(TRAINING_SHARE, LEAST_TOKENS / max(all_ids, 1)))
-    drawn = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < int(part * (1 << 20))
-    model = train_model(training.where(drawn).select("text"), shared, words, int(part * all_ids))
+    part = min(1.0, max(FIRST_SHARE, LEAST_TOKENS / max(all_ids, 1)))
+    first = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < int(part * (1 << 20)) if part < 1 else None
+    model = train_model(training, first, shared, words, int(part * all_ids))
 
     least = total / FREQUENT_WORDS
     frequent = counts.where((F.col("kind") == _WORD) & (F.col("n") >= least)).select("item", "n").toPandas().sort_values("item")

@@ -56,6 +56,17 @@ def test_held_out_text_is_likelier_than_by_word_counts(spark, sf001):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_the_model_learns_from_every_text(spark, monkeypatch):
+    """The order of words shows only in many texts, far more than the first rounds read."""
+    monkeypatch.setattr(scoring, "LEAST_TOKENS", 1)
+    monkeypatch.setattr(scoring, "RATES", (0.01, 0.01))
+    words = "one two three four five six seven eight".split()
+    rows = [(k, " ".join((words[k % 8 :] + words * 30)[:200])) for k in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    held_out = [r for r in scoring.score_texts(docs, F.col("doc_id") % 7 == 2).collect() if r["held_out"]]
+    assert sum(r["score"] for r in held_out) > 0.5 * sum(r["base_score"] for r in held_out)
+
+
 def small_model(seed=3):
     draw = np.random.default_rng(seed)
     words = attention.vocabulary(draw.integers(0, 50, 2000), 1999)
