@@ -35,7 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 FREQUENT_WORDS = 1 << 21
 #: All rounds but the last read this share of the training tokens, or LEAST_TOKENS of them if that is more.
 FIRST_SHARE, LEAST_TOKENS = 1 / 128, 2_000_000
-TOKENS_PER_LEARNER = 500_000
+#: Of the tokens that a round reads, so many train one copy; copies that are trained longer are fewer to average.
+TOKENS_PER_LEARNER, TOKENS_PER_LAST_LEARNER = 500_000, 2_000_000
 RATES = (0.01, 0.007, 0.004, 0.0015)
 
 _WORDS = byte_codes(bytes([*(b for b in range(256) if b not in _SPACE)]), fold_case=True)
@@ -142,10 +143,12 @@ def _shaped(values: np.ndarray, like: attention.Parameters) -> attention.Paramet
     return {name: part.reshape(like[name].shape) for name, part in zip(sorted(like), np.split(values, ends[:-1]))}
 
 
-def train_model(texts: DataFrame, first: Column | None, subwords, words: attention.Vocabulary, total: int) -> attention.Parameters:
-    """The self-attention model after some rounds over the windows of the given texts.
+def train_model(
+    texts: DataFrame, first: Column | None, share: float, subwords, words: attention.Vocabulary, total: int
+) -> attention.Parameters:
+    """The self-attention model after some rounds over the windows of the given texts, of ``total`` ids.
 
-    ``first`` tells which texts the rounds before the last read, with about ``total`` ids; None: all of them.
+    ``first`` tells which texts the rounds before the last read, about that ``share`` of them; None: all.
     """
     spark = texts.sparkSession
     model = attention.new_parameters(words)
@@ -172,7 +175,7 @@ def train_model(texts: DataFrame, first: Column | None, subwords, words: attenti
         if held:
             yield tuple(np.concatenate(x) for x in zip(*held))
 
-    learners = max(1, -(-total // TOKENS_PER_LEARNER))
+    learners = max(1, -(-int(share * total) // TOKENS_PER_LEARNER))
     begun = texts if first is None else texts.where(first)
     windows = checkpointed(begun.select("text").mapInArrow(cut, "before array<int>, wanted array<int>").repartition(learners))
 
@@ -197,7 +200,8 @@ def train_model(texts: DataFrame, first: Column | None, subwords, words: attenti
             found = np.sum(rows["values"].to_list(), axis=0) / rows["weight"].sum()
             return pd.DataFrame({"block": rows["block"][:1], "values": [found]})
 
-        source = texts.select("text") if everything else windows
+        # The texts are dealt out evenly, however few files they are read from.
+        source = texts.select("text").repartition(-(-total // TOKENS_PER_LAST_LEARNER)) if everything else windows
         learned = source.mapInArrow(learn, "block long, weight long, values array<double>")
         blocks = learned.groupBy("block").applyInPandas(mean, "block long, values array<double>").collect()
         if blocks:
@@ -241,7 +245,7 @@ def score_texts(
     all_ids = int(id_counts.sum())
     part = min(1.0, max(FIRST_SHARE, LEAST_TOKENS / max(all_ids, 1)))
     first = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < int(part * (1 << 20)) if part < 1 else None
-    model = train_model(training, first, shared, words, int(part * all_ids))
+    model = train_model(training, first, part, shared, words, all_ids)
 
     least = total / FREQUENT_WORDS
     frequent = counts.where((F.col("kind") == _WORD) & (F.col("n") >= least)).select("item", "n").toPandas().sort_values("item")

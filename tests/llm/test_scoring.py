@@ -62,7 +62,7 @@ def test_the_model_learns_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(scoring, "RATES", (0.01, 0.01))
     words = "one two three four five six seven eight".split()
     rows = [(k, " ".join((words[k % 8 :] + words * 30)[:200])) for k in range(700)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     held_out = [r for r in scoring.score_texts(docs, F.col("doc_id") % 7 == 2).collect() if r["held_out"]]
     assert sum(r["score"] for r in held_out) > 0.5 * sum(r["base_score"] for r in held_out)
 
