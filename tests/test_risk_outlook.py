@@ -76,6 +76,16 @@ def test_patterns_against_all_combinations(spark):
     assert patterns.default_patterns(made_up_accounts(spark, [{"SEX": 1, LABEL: 0}])).isEmpty()
 
 
+def test_pattern_counts_add_up_over_blocks_of_records(spark):
+    records = 2 * patterns.BLOCK + 1000
+    items = "array_compact(array(IF(id % 2 = 0, 0, -1), IF(id % 3 = 0, 1, NULL), IF(id % 5 = 0, 2, -1)))"
+    rows = spark.range(0, records, 1, 2).selectExpr(f"{items} AS items", "int(id % 7 = 0) AS label")
+    tried = {(0, 1): 6, (0, 2): 10, (1, 2): 15, (0, 1, 2): 30}
+    counts = {r["place"]: (r["clients"], r["default_count"]) for r in patterns._counted(rows, list(tried), 3).collect()}
+    up_to = lambda step: len(range(0, records, step))
+    assert counts == {k: (up_to(step), up_to(7 * step)) for k, step in enumerate(tried.values())}
+
+
 def test_summaries_answer_for_all_files_so_far(spark, odd, scratch):
     path = os.path.join(scratch, "summaries")
     found = {r["day"]: r for r in feed.feed_sketches(spark, odd, path).collect()}
