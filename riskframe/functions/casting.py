@@ -36,9 +36,15 @@ def strip_control(text: str | Column) -> Column:
 
 
 def parse_int(text: str | Column, long: bool = False) -> Column:
-    """Type feed text as ``int`` (or ``bigint`` when ``long``); null when it does not type."""
-    digits = F.regexp_extract(_col(text), INTEGER_TEXT, 1)
-    return digits.try_cast("bigint" if long else "int")
+    """Type feed text as ``int`` (or ``bigint`` when ``long``); null when it does not type.
+
+    Most fields are plain digits, which a cast alone types several times faster than the regular
+    expression. The cast also strips U+007F, so text with that character is left to the expression,
+    like all text that the cast refuses.
+    """
+    text, kind = _col(text).cast("string"), "bigint" if long else "int"
+    plain = F.when(~F.contains(text, F.lit("\x7f")), text.try_cast(kind))
+    return F.coalesce(plain, F.regexp_extract(text, INTEGER_TEXT, 1).try_cast(kind))
 
 
 def typed_field(name: str, text: str | Column | None = None) -> Column:

@@ -3,14 +3,18 @@
 The generated strings are made up for the test; they mix the characters dirty feed fields hold.
 """
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from riskframe.functions.casting import fails_typing, parse_int
+from riskframe.functions.casting import INTEGER_TEXT, fails_typing, parse_int, typed_fields
+from riskframe.schema import ACCOUNT_COLUMNS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
-ALPHABET = list("0123456789+-.,eE aN/?") + ["\t", "\r", "\n", "\x00", "\x1f", "\u0085", "\u00a0", "\uff11", "\u3000"]
+ALPHABET = list("0123456789+-.,eE aN/?") + ["\t", "\r", "\n", "\x00", "\x1f", "\x7f", "\u0085", "\u00a0", "\uff11", "\u3000"]
 
 
 def expected(text, long=False):
@@ -99,3 +103,23 @@ def test_limit_bands_match_their_rules(spark, values):
     rows = df.select(limit_category("v").alias("a"), limit_category_cut("v").alias("b")).collect()
     assert [r["a"] for r in rows] == [band_rule(v) for v in values]
     assert [r["b"] for r in rows] == [interval_rule(v) for v in values]
+
+
+def test_plain_digits_are_typed_faster_than_by_the_expression_alone(spark):
+    numbers = F.pmod(F.xxhash64("id"), F.lit(100_000)).cast("string")
+    lines = spark.range(0, 100_000, 1, 4).select(*[numbers.alias(c) for c in ACCOUNT_COLUMNS]).cache()
+    lines.count()
+    by_expression = [F.regexp_extract(c, INTEGER_TEXT, 1).try_cast("int").alias(c) for c in ACCOUNT_COLUMNS]
+
+    def seconds(columns):
+        best = float("inf")
+        for _ in range(3):
+            begun = time.perf_counter()
+            lines.select(*columns).write.format("noop").mode("overwrite").save()
+            best = min(best, time.perf_counter() - begun)
+        return best
+
+    try:
+        assert seconds(typed_fields()) < 0.75 * seconds(by_expression)
+    finally:
+        lines.unpersist()
